@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from .functions.numeric import month_key
 from .operators import clean as C
+from .operators import evaluation as EV
+from .operators import features as FE
 from .operators import financials as FN
 from .operators import measures as M
 from .operators import quality as Q
 from .operators import reports as R
+from .plans import modelling as ML
+from .session import dataset_output_dir
+from .sources.files import export_report, write_csv_table, write_text_value
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> C.RawTables:
@@ -219,3 +224,107 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_nonnegative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.check_nonnegative_revenue(_fin(_star(spark, raw_dir)))
+
+
+# --- repeat-purchase modelling -------------------------------------------
+
+
+def _training(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = _star(spark, raw_dir)
+    return FE.training_table(_fin(star), star.customers, star.orders)
+
+
+def history_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FE.history_features(_fin(_star(spark, raw_dir)))
+
+
+def history_features_point_in_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = _star(spark, raw_dir)
+    return FE.history_features(_fin(star), returns=star.returns, point_in_time=True)
+
+
+def future_label(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FE.future_label(_star(spark, raw_dir).orders)
+
+
+def training_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _training(spark, raw_dir)
+
+
+def holdout_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FE.holdout_split(_training(spark, raw_dir))
+
+
+def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ML.prepare(_star(spark, raw_dir)).encoded
+
+
+def scale_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ML.prepare(_star(spark, raw_dir)).scaled()
+
+
+def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    data = ML.prepare(_star(spark, raw_dir))
+    train = data.training.join(data.split.where(F.col("split") == "train"), "customer_id")
+    return FE.balanced_weights(train.select("customer_id", "target")).select(
+        "customer_id", F.col("target").cast("int").alias("target"), "weight"
+    )
+
+
+def prevalence_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ML.baseline_scores(ML.prepare(_star(spark, raw_dir)))
+
+
+def fit_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    _, fit = ML.logistic_scores(ML.prepare(_star(spark, raw_dir)))
+    return fit.coefficients(spark)
+
+
+def fit_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ML.forest_scores(ML.prepare(_star(spark, raw_dir)))
+
+
+def score_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    data = ML.prepare(_star(spark, raw_dir))
+    logistic, _ = ML.logistic_scores(data)
+    scores = logistic.unionByName(ML.forest_scores(data)).checkpoint(eager=True)
+    write_csv_table(scores, dataset_output_dir(spark, raw_dir, "predictions"))
+    return scores
+
+
+def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EV.roc_auc(EV.stand_in_scores(_training(spark, raw_dir)))
+
+
+def average_precision(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EV.average_precision(EV.stand_in_scores(_training(spark, raw_dir)))
+
+
+def threshold_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EV.threshold_metrics(EV.stand_in_scores(_training(spark, raw_dir)), 0.5)
+
+
+def brier_score(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EV.brier_score(EV.stand_in_scores(_training(spark, raw_dir)))
+
+
+def lift_by_decile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return EV.lift_by_decile(EV.stand_in_scores(_training(spark, raw_dir)))
+
+
+def _modelling_run(spark: SparkSession, raw_dir: str) -> ML.ModellingResult:
+    result = ML.train_repeat_models(_star(spark, raw_dir))
+    out = dataset_output_dir(spark, raw_dir, "models")
+    write_csv_table(result.predictions, f"{out}/predictions")
+    export_report(result.metrics, f"{out}/model_metrics")
+    write_text_value(spark, result.best.first()["model"], f"{out}/best_model")
+    export_report(result.lift, f"{out}/lift_by_decile", ["decile"])
+    return result
+
+
+def train_repeat_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _modelling_run(spark, raw_dir).metrics
+
+
+def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _modelling_run(spark, raw_dir).best

@@ -35,6 +35,7 @@ def spark(work_dir: str) -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("shoplens-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
