@@ -90,7 +90,15 @@ def order_financials(
     refund. Other statuses keep gross, cogs and units but have net and margin
     0. Orders without lines or returns get zeros. Exact decimals, unrounded.
     """
-    rollup = item_rollup(lines, products)
+    return financials_from_rollup(orders, item_rollup(lines, products), returns)
+
+
+def financials_from_rollup(orders: DataFrame, rollup: DataFrame, returns: DataFrame) -> DataFrame:
+    """Order financials from orders, a precomputed :func:`item_rollup` and returns.
+
+    Rollup rows and returns of orders not in ``orders`` are ignored, as the
+    joins start from the orders.
+    """
     ret = returns.select("order_id", "returned", "refund_amount")
     joined = orders.join(rollup, "order_id", "left").join(ret, "order_id", "left")
     zero = F.lit(0).cast("decimal(38,2)")

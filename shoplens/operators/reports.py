@@ -27,9 +27,12 @@ def _completed_net():
     return F.sum(F.when(is_completed(), F.col("net_revenue")))
 
 
-def monthly_trend(fin: DataFrame) -> DataFrame:
-    """Orders, net revenue, AOV, gross margin and return rate per order month."""
-    agg = fin.groupBy(month_key(F.col("order_date")).alias("month")).agg(
+MONTHLY_SUMS = ["orders", "net", "margin", "done_net", "done", "ret"]
+
+
+def monthly_sums(fin: DataFrame) -> DataFrame:
+    """Additive per-month sums behind :func:`monthly_trend`."""
+    return fin.groupBy(month_key(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("net_revenue").alias("net"),
         F.sum("gross_margin").alias("margin"),
@@ -37,9 +40,13 @@ def monthly_trend(fin: DataFrame) -> DataFrame:
         _completed_count().alias("done"),
         F.sum("returned").alias("ret"),
     )
-    return agg.select(
+
+
+def monthly_trend_from_sums(sums: DataFrame) -> DataFrame:
+    """Round :func:`monthly_sums` into the monthly trend report."""
+    return sums.select(
         "month",
-        "orders",
+        F.col("orders").cast("bigint").alias("orders"),
         money(F.col("net")).alias("net_revenue"),
         round_ratio(F.col("done_net"), F.col("done"), 2, 2).alias("aov"),
         money(F.col("margin")).alias("gross_margin"),
@@ -47,6 +54,11 @@ def monthly_trend(fin: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def monthly_trend(fin: DataFrame) -> DataFrame:
+    """Orders, net revenue, AOV, gross margin and return rate per order month."""
+    return monthly_trend_from_sums(monthly_sums(fin))
+
+
 def customer_totals(fin: DataFrame) -> DataFrame:
     """Per ordering customer: orders (any status) and summed net revenue."""
     return fin.groupBy("customer_id").agg(

@@ -9,6 +9,8 @@ Jobs that also write outputs put them under the session's output root (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ from .operators import financials as FN
 from .operators import measures as M
 from .operators import quality as Q
 from .operators import reports as R
+from .operators import sampling as SA
+from .plans import acceptance as AC
+from .plans import ingest as IN
 from .plans import modelling as ML
+from .plans import reporting as RP
+from .plans import warehouse as WH
 from .session import dataset_output_dir
 from .sources.files import export_report, write_csv_table, write_text_value
 
@@ -328,3 +335,104 @@ def train_repeat_models(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _modelling_run(spark, raw_dir).best
+
+
+# --- warehouse, reporting and acceptance jobs ------------------------------
+
+
+def _warehouse_dir(spark: SparkSession, raw_dir: str) -> str:
+    return dataset_output_dir(spark, raw_dir, "warehouse")
+
+
+def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return WH.build_warehouse(_raw(spark, raw_dir), _warehouse_dir(spark, raw_dir))
+
+
+def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return WH.write_warehouse(_star(spark, raw_dir), dataset_output_dir(spark, raw_dir, "typed_warehouse"))
+
+
+def export_star_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return WH.export_star_csv(_star(spark, raw_dir), dataset_output_dir(spark, raw_dir, "star_csv"))
+
+
+def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return WH.rejected_rows(_raw(spark, raw_dir), dataset_output_dir(spark, raw_dir, "quarantine"))
+
+
+def run_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    build_warehouse(spark, raw_dir).collect()
+    return RP.run_reports(spark, _warehouse_dir(spark, raw_dir), dataset_output_dir(spark, raw_dir, "reports"))
+
+
+def warehouse_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    build_warehouse(spark, raw_dir).collect()
+    _modelling_run(spark, raw_dir)
+    metrics = f"{dataset_output_dir(spark, raw_dir, 'models')}/model_metrics"
+    return AC.warehouse_checks(spark, _warehouse_dir(spark, raw_dir), metrics)
+
+
+def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse build, reporting run, modelling run and acceptance checks."""
+    build_warehouse(spark, raw_dir).collect()
+    RP.run_reports(spark, _warehouse_dir(spark, raw_dir), dataset_output_dir(spark, raw_dir, "reports")).collect()
+    _modelling_run(spark, raw_dir)
+    metrics = f"{dataset_output_dir(spark, raw_dir, 'models')}/model_metrics"
+    return AC.warehouse_checks(spark, _warehouse_dir(spark, raw_dir), metrics)
+
+
+# --- incremental ingestion --------------------------------------------------
+
+# Days merged per Spark job when replaying a whole history; each day is still
+# its own batch with its own partition and commit record.
+REPLAY_BATCHES_PER_COMMIT = 31
+
+
+def _ingest_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
+    return f"{dataset_output_dir(spark, raw_dir, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def incremental_order_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    state = _ingest_run_dir(spark, raw_dir, "order_upsert")
+    table = IN.ingest_orders(_raw(spark, raw_dir).orders, state, batches_per_commit=REPLAY_BATCHES_PER_COMMIT)
+    return table.table()
+
+
+def resume_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest part of the history, stop, then resume from the commit log."""
+    orders = _raw(spark, raw_dir).orders
+    state = _ingest_run_dir(spark, raw_dir, "order_resume")
+    first = IN.ingest_orders(orders, state, batches_per_commit=REPLAY_BATCHES_PER_COMMIT, max_batches=200)
+    first.committed()
+    return IN.ingest_orders(orders, state, batches_per_commit=REPLAY_BATCHES_PER_COMMIT).table()
+
+
+# --- sampling and stress tests ---------------------------------------------
+
+LINE_ORDER = ["order_id", "product_id", "quantity", "unit_price"]
+
+
+def weighted_sample_lines(spark: SparkSession, raw_dir: str, n: int = 1_000_000, seed: int = 7) -> DataFrame:
+    lines = _star(spark, raw_dir).order_items
+    return SA.weighted_sample(lines, "quantity", n, seed, LINE_ORDER)
+
+
+def weighted_pick_per_group(spark: SparkSession, raw_dir: str, k: int = 3, seed: int = 7) -> DataFrame:
+    star = _star(spark, raw_dir)
+    units = star.order_items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    products = star.products.select("product_id", "category").join(units, "product_id")
+    return SA.weighted_pick_per_group(products, "category", "product_id", "units", k, seed)
+
+
+def corrupt_values(
+    spark: SparkSession, raw_dir: str, k: int | None = None, mode: str = "upper", seed: int = 7
+) -> DataFrame:
+    customers = _raw(spark, raw_dir).customers
+    if k is None:
+        k = customers.count() // 100
+    return SA.corrupt_values(customers, "country", "customer_id", k, mode, seed)
+
+
+def inject_duplicates(spark: SparkSession, raw_dir: str, k: int = 1000, seed: int = 7) -> DataFrame:
+    orders = _raw(spark, raw_dir).orders
+    return SA.inject_duplicates(orders, k, seed, ["ingest_seq", "order_id"])
