@@ -118,13 +118,10 @@ def holdout_split(df: DataFrame, key: str = "customer_id", fraction: float = 0.8
     Rows are ranked by a seeded hash of the key (ties broken by the key), so
     the split depends only on the seed and the keys, never on partitioning.
     """
-    n = df.count()
-    n_train = int(fraction * n)
     keyed = df.select(key, seeded_hash(seed, F.col(key)).alias("_h"))
-    ranked = running_totals(keyed, [F.col("_h"), F.col(key)], pos_col="_pos")
-    return ranked.select(
-        key, F.when(F.col("_pos") < F.lit(n_train), "train").otherwise("test").alias("split")
-    )
+    ranked = running_totals(keyed, [F.col("_h"), F.col(key)], pos_col="_pos", size_col="_n")
+    n_train = F.floor(F.lit(float(fraction)) * F.col("_n"))
+    return ranked.select(key, F.when(F.col("_pos") < n_train, "train").otherwise("test").alias("split"))
 
 
 def feature_names(train: DataFrame) -> list[str]:

@@ -31,13 +31,15 @@ def running_totals(
     partition_by: Sequence[str] = (),
     pos_col: str = "pos",
     num_partitions: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add a 0-based position and inclusive running sums in a global order.
 
     Rows are ordered by ``partition_by`` then ``order_by``; positions and sums
     restart at each ``partition_by`` group. ``order_by`` should end with a
     unique tiebreaker, or tied rows get an arbitrary (but consistent) order.
-    Each entry ``name -> expr`` of ``sums`` adds column ``name``.
+    Each entry ``name -> expr`` of ``sums`` adds column ``name``;
+    ``size_col`` adds the number of rows in the row's group.
     """
     spark = df.sparkSession
     checkpoint_base(spark)
@@ -86,6 +88,7 @@ def running_totals(
     if partition_by:
         starts = shifted.groupBy(*partition_by).agg(
             F.min("_gpos").alias("_s_pos"),
+            F.count(F.lit(1)).alias("_size"),
             *[F.min(F.col(f"_g{v}") - F.col(v)).alias(f"_s{v}") for v in value_cols.values()],
         )
         shifted = shifted.join(starts, list(partition_by))
@@ -93,10 +96,12 @@ def running_totals(
         for name, v in value_cols.items():
             shifted = shifted.withColumn(name, F.col(f"_g{v}") - F.col(f"_s{v}"))
     else:
+        shifted = shifted.withColumn("_size", F.lit(run_n).cast("bigint"))
         shifted = shifted.withColumn(pos_col, F.col("_gpos"))
         for name, v in value_cols.items():
             shifted = shifted.withColumn(name, F.col(f"_g{v}"))
-    return shifted.select(*df.columns, pos_col, *sums.keys())
+    extra = [F.col("_size").alias(size_col)] if size_col else []
+    return shifted.select(*df.columns, pos_col, *sums.keys(), *extra)
 
 
 def _sum_type(t: T.DataType) -> T.DataType:

@@ -44,6 +44,17 @@ def _fin(star: C.CleanStar) -> DataFrame:
     return FN.order_financials(star.orders, star.order_items, star.products, star.returns)
 
 
+def _fin_from_raw(raw: C.RawTables) -> DataFrame:
+    """Order financials straight from the raw lines and returns.
+
+    The joins start from the deduplicated orders, so lines and returns of
+    unknown orders drop out there; skipping the separate orphan filters saves
+    two scans of the order ids and gives the same rows.
+    """
+    orders = C.dedupe_orders(raw.orders)
+    return FN.order_financials(orders, raw.order_items, raw.products, raw.returns)
+
+
 def _session_tz(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
 
@@ -81,19 +92,19 @@ def category_order_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_financials(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _fin(_star(spark, raw_dir))
+    return _fin_from_raw(_raw(spark, raw_dir))
 
 
 # --- reports --------------------------------------------------------------
 
 
 def monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.monthly_trend(_fin(_star(spark, raw_dir)))
+    return R.monthly_trend(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def channel_economics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return R.channel_economics(star.customers, _fin(star))
+    raw = _raw(spark, raw_dir)
+    return R.channel_economics(C.clean_customers(raw.customers), _fin_from_raw(raw))
 
 
 def category_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -111,15 +122,15 @@ def cohort_repeat_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def discount_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.discount_efficiency(_fin(_star(spark, raw_dir)))
+    return R.discount_efficiency(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.top_customers(_fin(_star(spark, raw_dir)))
+    return R.top_customers(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.kpis(_fin(_star(spark, raw_dir)))
+    return R.kpis(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -127,32 +138,32 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return R.headline_metrics(R.kpis(_fin(star)), R.repeat_purchase_rate(star.orders))
+    raw = _raw(spark, raw_dir)
+    return R.headline_metrics(R.kpis(_fin_from_raw(raw)), R.repeat_purchase_rate(C.dedupe_orders(raw.orders)))
 
 
 def chart_series(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    fin = _fin(star)
-    return R.chart_series(R.monthly_trend(fin), R.channel_economics(star.customers, fin))
+    raw = _raw(spark, raw_dir)
+    fin = _fin_from_raw(raw)
+    return R.chart_series(R.monthly_trend(fin), R.channel_economics(C.clean_customers(raw.customers), fin))
 
 
 def kpi_tiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.kpi_tiles(R.kpis(_fin(_star(spark, raw_dir))))
+    return R.kpi_tiles(R.kpis(_fin_from_raw(_raw(spark, raw_dir))))
 
 
 def customer_order_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.customer_order_stats(_fin(_star(spark, raw_dir)))
+    return R.customer_order_stats(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def monthly_channel_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return R.monthly_channel_trend(_fin(star), star.customers)
+    raw = _raw(spark, raw_dir)
+    return R.monthly_channel_trend(_fin_from_raw(raw), C.clean_customers(raw.customers))
 
 
 def reconcile_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return R.reconcile_totals(_fin(star), star.customers)
+    raw = _raw(spark, raw_dir)
+    return R.reconcile_totals(_fin_from_raw(raw), C.clean_customers(raw.customers))
 
 
 def late_order_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -164,39 +175,40 @@ def approx_active_customers_by_month(spark: SparkSession, raw_dir: str) -> DataF
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.approx_order_value_quantiles(_fin(_star(spark, raw_dir)))
+    return R.approx_order_value_quantiles(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 # --- BI measures ----------------------------------------------------------
 
 
 def bi_measures_total(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.bi_measures(_fin(_star(spark, raw_dir)))
+    return M.bi_measures(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def bi_measures_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    fin = _fin(_star(spark, raw_dir)).withColumn("month", month_key(F.col("order_date")))
+    fin = _fin_from_raw(_raw(spark, raw_dir)).withColumn("month", month_key(F.col("order_date")))
     return M.bi_measures(fin, by_order=["month"])
 
 
 def bi_measures_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return M.bi_measures(_fin(star), customers=star.customers, by_customer=["acquisition_channel"])
+    raw = _raw(spark, raw_dir)
+    return M.bi_measures(_fin_from_raw(raw), customers=C.clean_customers(raw.customers), by_customer=["acquisition_channel"])
 
 
 def bi_measures_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return M.bi_measures(_fin(star), customers=star.customers, by_customer=["country"])
+    raw = _raw(spark, raw_dir)
+    return M.bi_measures(_fin_from_raw(raw), customers=C.clean_customers(raw.customers), by_customer=["country"])
 
 
 def bi_measures_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.bi_measures(_fin(_star(spark, raw_dir)), by_order=["status"])
+    return M.bi_measures(_fin_from_raw(_raw(spark, raw_dir)), by_order=["status"])
 
 
 def bi_measures_by_segment_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    fin = _fin(star).withColumn("month", month_key(F.col("order_date")))
-    return M.bi_measures(fin, by_order=["month"], customers=star.customers, by_customer=["customer_segment"])
+    raw = _raw(spark, raw_dir)
+    fin = _fin_from_raw(raw).withColumn("month", month_key(F.col("order_date")))
+    customers = C.clean_customers(raw.customers)
+    return M.bi_measures(fin, by_order=["month"], customers=customers, by_customer=["customer_segment"])
 
 
 def bi_measures_by_return_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -230,24 +242,25 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_nonnegative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Q.check_nonnegative_revenue(_fin(_star(spark, raw_dir)))
+    return Q.check_nonnegative_revenue(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 # --- repeat-purchase modelling -------------------------------------------
 
 
 def _training(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return FE.training_table(_fin(star), star.customers, star.orders)
+    raw = _raw(spark, raw_dir)
+    fin = _fin_from_raw(raw)
+    return FE.training_table(fin, C.clean_customers(raw.customers), C.dedupe_orders(raw.orders))
 
 
 def history_features(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return FE.history_features(_fin(_star(spark, raw_dir)))
+    return FE.history_features(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def history_features_point_in_time(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return FE.history_features(_fin(star), returns=star.returns, point_in_time=True)
+    raw = _raw(spark, raw_dir)
+    return FE.history_features(_fin_from_raw(raw), returns=raw.returns, point_in_time=True)
 
 
 def future_label(spark: SparkSession, raw_dir: str) -> DataFrame:
