@@ -6,8 +6,8 @@
 * order lines and returns: rows whose order is unknown are dropped; lines are
   never deduplicated, identical lines all count.
 
-The order deduplication is a single hash-partitioned aggregate with a
-map-side partial step, and the two orphan filters are semi joins against its
+The order deduplication is one hash shuffle on ``order_id`` followed by an
+aggregate, and the two orphan filters are semi joins against its
 output, so the lines, returns and orders all end up partitioned by
 ``order_id`` and later order-grain joins need no further shuffle.
 """
@@ -79,12 +79,15 @@ def dedupe_orders(raw_orders: DataFrame) -> DataFrame:
     """Keep the first arrival of each order: the row with the smallest ingest_seq.
 
     Rows sharing an ``ingest_seq`` are copies, so the minimum of the
-    ``(ingest_seq, ...)`` struct picks one well-defined row. The aggregate
-    combines map-side, so exact repeats collapse before the shuffle.
+    ``(ingest_seq, ...)`` struct picks one well-defined row. Repeats are a
+    small share of deliveries, so a map-side partial aggregate would sort
+    every row to remove almost none; the rows are hash-partitioned by
+    ``order_id`` first and reduced after the shuffle, which also leaves the
+    result partitioned for the order-grain joins that follow.
     """
     others = [c for c in ORDER_COLUMNS if c != "order_id"]
     first = F.min(F.struct(F.col("ingest_seq"), *[F.col(c) for c in others])).alias("first")
-    return raw_orders.groupBy("order_id").agg(first).select(
+    return raw_orders.repartition("order_id").groupBy("order_id").agg(first).select(
         "order_id", *[F.col(f"first.{c}").alias(c) for c in others]
     )
 

@@ -87,9 +87,13 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read ``<raw_dir>/<name>.parquet`` typed to the table's schema."""
+    """Read ``<raw_dir>/<name>.parquet`` with the table's declared schema.
+
+    Giving the reader the schema skips footer-based schema inference, and the
+    scan reads only the declared columns.
+    """
     schema = RAW_SCHEMAS[name]
-    return cast_to_schema(spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet"), schema)
+    return spark.read.schema(schema).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
