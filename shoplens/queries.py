@@ -398,7 +398,7 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Days merged per Spark job when replaying a whole history; each day is still
 # its own batch with its own partition and commit record.
-REPLAY_BATCHES_PER_COMMIT = 31
+REPLAY_BATCHES_PER_COMMIT = 92
 
 
 def _ingest_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
