@@ -426,3 +426,49 @@ def approx_order_value_quantiles(fin: DataFrame, accuracy: int = 10_000) -> Data
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     ).orderBy("month")
+
+
+def return_reason_mix(fin: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned orders, refunds and their shares per return reason.
+
+    Over returned orders (``returned = 1``); a missing reason is its own row.
+    ``share_of_returns`` is the reason's share of all returned orders and
+    ``refund_rate`` its refunds over the line revenue of those orders.
+    """
+    returned = fin.where(F.col("returned") == 1).join(
+        returns.select("order_id", "return_reason"), "order_id", "left"
+    )
+    per = returned.groupBy("return_reason").agg(
+        F.count(F.lit(1)).alias("returned_orders"),
+        F.sum("refund_amount").alias("refund"),
+        F.sum("gross_revenue").alias("gross"),
+    )
+    total = returned.agg(F.count(F.lit(1)).alias("all_returns"))
+    return per.crossJoin(total).select(
+        "return_reason",
+        "returned_orders",
+        money(F.col("refund")).alias("refund_amount"),
+        round_ratio(F.col("returned_orders"), F.col("all_returns"), 4).alias("share_of_returns"),
+        round_ratio(F.col("refund"), F.col("gross"), 4, 2).alias("refund_rate"),
+    ).orderBy(F.col("returned_orders").desc(), F.col("return_reason").asc_nulls_last())
+
+
+def device_payment_mix(fin: DataFrame) -> DataFrame:
+    """Orders, completed orders, net revenue and AOV per month, device and payment method."""
+    agg = fin.groupBy(
+        month_key(F.col("order_date")).alias("month"), "device", "payment_method"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        _completed_count().alias("completed_orders"),
+        F.sum("net_revenue").alias("net"),
+        _completed_net().alias("done_net"),
+    )
+    return agg.select(
+        "month",
+        "device",
+        "payment_method",
+        "orders",
+        "completed_orders",
+        money(F.col("net")).alias("net_revenue"),
+        round_ratio(F.col("done_net"), F.col("completed_orders"), 2, 2).alias("aov"),
+    ).orderBy("month", "device", "payment_method")

@@ -449,3 +449,15 @@ def corrupt_values(
 def inject_duplicates(spark: SparkSession, raw_dir: str, k: int = 1000, seed: int = 7) -> DataFrame:
     orders = _raw(spark, raw_dir).orders
     return SA.inject_duplicates(orders, k, seed, ["ingest_seq", "order_id"])
+
+
+# --- further reports ---------------------------------------------------------
+
+
+def return_reason_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return R.return_reason_mix(_fin_from_raw(raw), raw.returns)
+
+
+def device_payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.device_payment_mix(_fin_from_raw(_raw(spark, raw_dir)))
