@@ -29,7 +29,7 @@ from .plans import modelling as ML
 from .plans import reporting as RP
 from .plans import warehouse as WH
 from .session import dataset_output_dir
-from .sources.files import export_report, write_csv_table, write_text_value
+from .sources.files import export_key_values, export_report, read_key_values, write_csv_table, write_text_value
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> C.RawTables:
@@ -139,7 +139,10 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return R.headline_metrics(R.kpis(_fin_from_raw(raw)), R.repeat_purchase_rate(C.dedupe_orders(raw.orders)))
+    values = R.headline_metrics(R.kpis(_fin_from_raw(raw)), R.repeat_purchase_rate(C.dedupe_orders(raw.orders)))
+    path = dataset_output_dir(spark, raw_dir, "headline_metrics")
+    export_key_values(values, path)
+    return read_key_values(spark, path).select("name", F.col("value").cast("double").alias("value"))
 
 
 def chart_series(spark: SparkSession, raw_dir: str) -> DataFrame:
