@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import canonical_country, fill_blank
 from ..sources.raw import ORDER_COLUMNS, read_raw_table
+from .relational import dedupe_keep_first, drop_orphans
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,8 @@ def dedupe_orders(raw_orders: DataFrame) -> DataFrame:
     ``order_id`` first and reduced after the shuffle, which also leaves the
     result partitioned for the order-grain joins that follow.
     """
-    others = [c for c in ORDER_COLUMNS if c != "order_id"]
-    first = F.min(F.struct(F.col("ingest_seq"), *[F.col(c) for c in others])).alias("first")
-    return raw_orders.repartition("order_id").groupBy("order_id").agg(first).select(
-        "order_id", *[F.col(f"first.{c}").alias(c) for c in others]
-    )
+    rows = raw_orders.select(*ORDER_COLUMNS, "ingest_seq")
+    return dedupe_keep_first(rows, ["order_id"], ["ingest_seq"]).select(*ORDER_COLUMNS)
 
 
 def order_keys(orders: DataFrame) -> DataFrame:
@@ -99,12 +97,12 @@ def order_keys(orders: DataFrame) -> DataFrame:
 
 def clean_order_lines(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines whose order exists, all repeats kept. ``orders`` may be raw or clean."""
-    return raw_items.join(order_keys(orders), "order_id", "left_semi")
+    return drop_orphans(raw_items, order_keys(orders), "order_id")
 
 
 def clean_returns(raw_returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Return records whose order exists."""
-    return raw_returns.join(order_keys(orders), "order_id", "left_semi")
+    return drop_orphans(raw_returns, order_keys(orders), "order_id")
 
 
 def clean_star(raw: RawTables) -> CleanStar:

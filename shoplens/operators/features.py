@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_divide
 from ..functions.random import seeded_hash
-from .financials import is_completed
+from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
 
 DEFAULT_CUTOFF = dt.date(2025, 2, 28)
@@ -38,8 +38,12 @@ NUMERIC_FEATURES = [
 CATEGORY_PREFIXES = {"country": "country", "acquisition_channel": "channel", "customer_segment": "segment"}
 
 
+def _as_date(d: dt.date | str) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+
+
 def _date(d: dt.date | str) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
+    return F.lit(_as_date(d))
 
 
 def history_features(
@@ -88,8 +92,8 @@ def future_label(
     orders: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF, end: dt.date | str = DEFAULT_END
 ) -> DataFrame:
     """Customers with a completed order in (cutoff, end], with target 1."""
-    window = is_completed() & (F.col("order_date") > _date(cutoff)) & (F.col("order_date") <= _date(end))
-    return orders.where(window).groupBy("customer_id").agg(F.lit(1).alias("target"))
+    buyers = orders_in_window(completed_orders(orders), _as_date(cutoff), _as_date(end))
+    return buyers.groupBy("customer_id").agg(F.lit(1).alias("target"))
 
 
 def training_table(

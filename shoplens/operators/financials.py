@@ -20,30 +20,23 @@ from .relational import join_dimension
 
 COMPLETED = "completed"
 
-FIN_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "order_date",
-    "device",
-    "payment_method",
-    "discount_pct",
-    "shipping_fee",
-    "status",
-    "gross_revenue",
-    "cogs",
-    "units",
-    "returned",
-    "refund_amount",
-    "net_revenue",
-    "gross_margin",
-]
-
 
 def is_completed(status: str = "status"):
     """Status is exactly ``completed``."""
     return F.col(status) == F.lit(COMPLETED)
 
 
+def completed_orders(df: DataFrame) -> DataFrame:
+    """Rows whose status is exactly ``completed``."""
+    return df.where(is_completed())
+
+
+def orders_in_window(df: DataFrame, after, through, date_col: str = "order_date") -> DataFrame:
+    """Rows dated after ``after`` and on or before ``through`` (open below, closed above)."""
+    d = F.col(date_col)
+    return df.where((d > F.lit(after)) & (d <= F.lit(through)))
+
+
 def _costed_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     priced = join_dimension(lines, products.select("product_id", "category", "unit_cost"), "product_id")
     return priced.select(

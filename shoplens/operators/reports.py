@@ -12,11 +12,12 @@ rounded from exact values with :func:`round_ratio`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money, month_key, percent_label, round_ratio, safe_divide, utc_date
 from .financials import is_completed
+from .relational import dense_rank_top_k
 
 
 def _completed_count():
@@ -190,13 +191,10 @@ def completed_spend(fin: DataFrame) -> DataFrame:
 def top_customers(fin: DataFrame, k: int = 50) -> DataFrame:
     """The k best customers by completed net revenue, with dense revenue ranks.
 
-    Only the top k rows by revenue can hold the k smallest dense ranks, and
-    a row's dense rank counts only larger sums, all of which are among those
-    rows. So the plan takes the top k per partition, merges k rows, and ranks
-    those, instead of sorting every customer into one partition.
+    Ranks only the k candidate rows (see :func:`dense_rank_top_k`) instead of
+    sorting every customer into one partition.
     """
-    top = completed_spend(fin).orderBy(F.col("net").desc(), "customer_id").limit(k)
-    ranked = top.withColumn("revenue_rank", F.dense_rank().over(Window.orderBy(F.col("net").desc())))
+    ranked = dense_rank_top_k(completed_spend(fin), "net", "customer_id", k, "revenue_rank")
     return ranked.select(
         "customer_id",
         "orders",
