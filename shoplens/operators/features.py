@@ -21,6 +21,7 @@ from ..functions.numeric import safe_divide
 from ..functions.random import seeded_hash
 from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
+from .relational import left_join_default
 
 DEFAULT_CUTOFF = dt.date(2025, 2, 28)
 DEFAULT_END = dt.date(2025, 5, 31)
@@ -107,12 +108,9 @@ def training_table(
     hist = history_features(fin, cutoff)
     attrs = customers.select("customer_id", *CATEGORY_PREFIXES)
     label = future_label(orders, cutoff, end)
-    joined = hist.join(attrs, "customer_id", "left").join(label, "customer_id", "left")
+    joined = left_join_default(hist.join(attrs, "customer_id", "left"), label, "customer_id", {"target": 0})
     return joined.select(
-        "customer_id",
-        *NUMERIC_FEATURES,
-        *CATEGORY_PREFIXES,
-        F.coalesce(F.col("target"), F.lit(0)).cast("int").alias("target"),
+        "customer_id", *NUMERIC_FEATURES, *CATEGORY_PREFIXES, F.col("target").cast("int").alias("target")
     )
 
 

@@ -67,11 +67,6 @@ def left_join_default(left: DataFrame, right: DataFrame, key: str, defaults: Map
     return joined
 
 
-def filter_min_count(df: DataFrame, key: str, n: int, name: str = "n") -> DataFrame:
-    """Keys with at least ``n`` rows, with their row count."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= n)
-
-
 def dense_rank_top_k(df: DataFrame, value: str, tiebreak: str, k: int, rank_col: str = "rank") -> DataFrame:
     """The k rows with the largest ``value`` and their global dense rank.
 
