@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.random import seeded_below, seeded_hash, seeded_uniform
 from .ordering import running_totals
 
-# Draw tables up to this many rows are broadcast to the candidate side.
-BROADCAST_MAX_DRAWS = 5_000_000
+# Draw tables up to this many rows are broadcast to the candidate side; larger
+# ones are joined by a shuffle on the bucket instead of passing the driver.
+BROADCAST_MAX_DRAWS = 250_000
 
 
 def weighted_sample(
