@@ -21,7 +21,7 @@ from ..functions.numeric import safe_divide
 from ..functions.random import seeded_hash
 from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
-from .relational import left_join_default
+from .relational import left_join_default, score_buckets
 
 DEFAULT_CUTOFF = dt.date(2025, 2, 28)
 DEFAULT_END = dt.date(2025, 5, 31)
@@ -225,3 +225,50 @@ def balanced_weights(train: DataFrame, label: str = "target") -> DataFrame:
     if weight is None:
         return train.withColumn("weight", F.lit(None).cast("double"))
     return train.withColumn("weight", weight.otherwise(F.lit(None).cast("double")))
+
+
+def _quintile(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    ranked = running_totals(df, order + [F.col("customer_id").asc()], pos_col="_pos", size_col="_n")
+    return ranked.withColumn(name, score_buckets("_pos", "_n", 5)).drop("_pos", "_n")
+
+
+# Segment rules on the 1-5 recency, frequency and monetary scores, checked in
+# this order; the first match names the segment, otherwise 'regular'.
+RFM_SEGMENTS = [
+    ("champions", "r_score >= 4 AND f_score >= 4 AND m_score >= 4"),
+    ("loyal", "f_score >= 4"),
+    ("at_risk", "r_score <= 2 AND f_score >= 3"),
+    ("new", "r_score >= 4 AND f_score <= 2"),
+    ("hibernating", "r_score <= 2 AND f_score <= 2"),
+]
+
+
+def rfm_segments(fin: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Recency, frequency and monetary quintile scores and a segment per customer.
+
+    Over customers with a completed order on or before the cutoff. Each
+    score is the customer's quintile (1 to 5, 5 best: most recent, most
+    orders, most net revenue) in a global order with customer id as the
+    tiebreaker, so quintile sizes differ by at most one. Quintiles come from
+    :func:`running_totals`, never a single-partition sort.
+    """
+    hist = history_features(fin, cutoff).select("customer_id", "recency_days", "hist_orders", "hist_revenue")
+    scored = _quintile(hist, [F.col("recency_days").desc()], "r_score")
+    scored = _quintile(scored, [F.col("hist_orders").asc()], "f_score")
+    scored = _quintile(scored, [F.col("hist_revenue").asc()], "m_score")
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = None
+    for label, rule in RFM_SEGMENTS:
+        cond = F.expr(rule)
+        segment = F.when(cond, F.lit(label)) if segment is None else segment.when(cond, F.lit(label))
+    return scored.select(
+        "customer_id",
+        "recency_days",
+        "hist_orders",
+        "hist_revenue",
+        r.alias("r_score"),
+        f.alias("f_score"),
+        m.alias("m_score"),
+        F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_cell"),
+        segment.otherwise(F.lit("regular")).alias("segment"),
+    )

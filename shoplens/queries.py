@@ -464,3 +464,7 @@ def return_reason_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def device_payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.device_payment_mix(_fin_from_raw(_raw(spark, raw_dir)))
+
+
+def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return FE.rfm_segments(_fin_from_raw(_raw(spark, raw_dir)))
