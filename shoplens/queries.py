@@ -9,8 +9,6 @@ Jobs that also write outputs put them under the session's output root (see
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from .plans import ingest as IN
 from .plans import modelling as ML
 from .plans import reporting as RP
 from .plans import warehouse as WH
-from .session import dataset_output_dir
+from .session import new_run_dir
 from .sources.files import export_key_values, export_report, read_key_values, write_csv_table, write_text_value
 
 
@@ -140,7 +138,7 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     values = R.headline_metrics(R.kpis(_fin_from_raw(raw)), R.repeat_purchase_rate(C.dedupe_orders(raw.orders)))
-    path = dataset_output_dir(spark, raw_dir, "headline_metrics")
+    path = new_run_dir(spark, raw_dir, "headline_metrics")
     export_key_values(values, path)
     return read_key_values(spark, path).select("name", F.col("value").cast("double").alias("value"))
 
@@ -311,7 +309,7 @@ def score_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
     data = ML.prepare(_star(spark, raw_dir))
     logistic, _ = ML.logistic_scores(data)
     scores = logistic.unionByName(ML.forest_scores(data)).checkpoint(eager=True)
-    write_csv_table(scores, dataset_output_dir(spark, raw_dir, "predictions"))
+    write_csv_table(scores, new_run_dir(spark, raw_dir, "predictions"))
     return scores
 
 
@@ -335,9 +333,10 @@ def lift_by_decile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return EV.lift_by_decile(EV.stand_in_scores(_training(spark, raw_dir)))
 
 
-def _modelling_run(spark: SparkSession, raw_dir: str) -> ML.ModellingResult:
+def _modelling_run(spark: SparkSession, raw_dir: str, out: str | None = None) -> ML.ModellingResult:
+    """Fit and evaluate the models; write predictions, metrics, best model and lift under ``out``."""
     result = ML.train_repeat_models(_star(spark, raw_dir))
-    out = dataset_output_dir(spark, raw_dir, "models")
+    out = out or new_run_dir(spark, raw_dir, "models")
     write_csv_table(result.predictions, f"{out}/predictions")
     export_report(result.metrics, f"{out}/model_metrics")
     write_text_value(spark, result.best.first()["model"], f"{out}/best_model")
@@ -356,45 +355,46 @@ def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- warehouse, reporting and acceptance jobs ------------------------------
 
 
-def _warehouse_dir(spark: SparkSession, raw_dir: str) -> str:
-    return dataset_output_dir(spark, raw_dir, "warehouse")
-
-
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return WH.build_warehouse(_raw(spark, raw_dir), _warehouse_dir(spark, raw_dir))
+    return WH.build_warehouse(_raw(spark, raw_dir), new_run_dir(spark, raw_dir, "warehouse"))
 
 
 def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return WH.write_warehouse(_star(spark, raw_dir), dataset_output_dir(spark, raw_dir, "typed_warehouse"))
+    return WH.write_warehouse(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "typed_warehouse"))
 
 
 def export_star_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return WH.export_star_csv(_star(spark, raw_dir), dataset_output_dir(spark, raw_dir, "star_csv"))
+    return WH.export_star_csv(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "star_csv"))
 
 
 def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return WH.rejected_rows(_raw(spark, raw_dir), dataset_output_dir(spark, raw_dir, "quarantine"))
+    return WH.rejected_rows(_raw(spark, raw_dir), new_run_dir(spark, raw_dir, "quarantine"))
 
 
 def run_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    build_warehouse(spark, raw_dir).collect()
-    return RP.run_reports(spark, _warehouse_dir(spark, raw_dir), dataset_output_dir(spark, raw_dir, "reports"))
+    """Build the warehouse, then run every report over it, in one run folder."""
+    run = new_run_dir(spark, raw_dir, "reporting_run")
+    WH.build_warehouse(_raw(spark, raw_dir), f"{run}/warehouse").collect()
+    return RP.run_reports(spark, f"{run}/warehouse", f"{run}/reports")
+
+
+def _checked_run(spark: SparkSession, raw_dir: str, job: str, with_reports: bool) -> DataFrame:
+    run = new_run_dir(spark, raw_dir, job)
+    WH.build_warehouse(_raw(spark, raw_dir), f"{run}/warehouse").collect()
+    if with_reports:
+        RP.run_reports(spark, f"{run}/warehouse", f"{run}/reports").collect()
+    _modelling_run(spark, raw_dir, f"{run}/models")
+    return AC.warehouse_checks(spark, f"{run}/warehouse", f"{run}/models/model_metrics")
 
 
 def warehouse_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    build_warehouse(spark, raw_dir).collect()
-    _modelling_run(spark, raw_dir)
-    metrics = f"{dataset_output_dir(spark, raw_dir, 'models')}/model_metrics"
-    return AC.warehouse_checks(spark, _warehouse_dir(spark, raw_dir), metrics)
+    """Build the warehouse and train the models, then check both."""
+    return _checked_run(spark, raw_dir, "acceptance", with_reports=False)
 
 
 def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Warehouse build, reporting run, modelling run and acceptance checks."""
-    build_warehouse(spark, raw_dir).collect()
-    RP.run_reports(spark, _warehouse_dir(spark, raw_dir), dataset_output_dir(spark, raw_dir, "reports")).collect()
-    _modelling_run(spark, raw_dir)
-    metrics = f"{dataset_output_dir(spark, raw_dir, 'models')}/model_metrics"
-    return AC.warehouse_checks(spark, _warehouse_dir(spark, raw_dir), metrics)
+    return _checked_run(spark, raw_dir, "full_refresh", with_reports=True)
 
 
 # --- incremental ingestion --------------------------------------------------
@@ -405,7 +405,7 @@ REPLAY_BATCHES_PER_COMMIT = 92
 
 
 def _ingest_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
-    return f"{dataset_output_dir(spark, raw_dir, job)}/run-{uuid.uuid4().hex[:12]}"
+    return new_run_dir(spark, raw_dir, job)
 
 
 def incremental_order_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,13 @@ def dataset_output_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(raw)) or "data"
     digest = hashlib.sha1(raw.encode("utf-8")).hexdigest()[:10]
     return f"{output_root(spark)}/{tag}-{digest}/{job}"
+
+
+def new_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
+    """A fresh, time-ordered folder for one run of a job over one input folder.
+
+    Each run writes a complete new version here; the latest run is the one
+    with the greatest name. Earlier runs are left in place.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{dataset_output_dir(spark, raw_dir, job)}/run-{stamp}-{uuid.uuid4().hex[:12]}"

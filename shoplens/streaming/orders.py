@@ -6,12 +6,14 @@ micro-batch with ``foreachBatch``, merging it into an
 stored order table is the deduplication state: a re-delivery, however late,
 finds its order id stored and loses, and no row is dropped for lateness (no
 watermark discards data). Spark's checkpoint replays an unfinished
-micro-batch under the same id, and the merge of a batch is idempotent, so the
-order table sees each batch exactly once.
+micro-batch under the same id; the replay commits a new attempt with the
+same rows, so the order table sees each batch exactly once.
 
 :func:`monthly_trend_stream` also keeps additive per-month sums of the orders
-each micro-batch newly accepted; the monthly trend is those sums rounded, so
-a month row is updated whenever a late order for it arrives.
+each micro-batch newly accepted, stored under the same (batch, attempt) as
+those orders; the monthly trend is the sums of the current attempts, rounded,
+so a month row is updated whenever a late order for it arrives. Nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators.financials import financials_from_rollup, item_rollup
-from ..plans.ingest import BATCH, OrderTable
+from ..plans.ingest import ATTEMPT, BATCH, STORED_SCHEMA, OrderTable, new_attempt_id, select_attempts
 from ..sources.raw import ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
 
@@ -71,30 +73,34 @@ def monthly_trend_stream(
     The order-grain line rollup is computed once and stored, so each
     micro-batch only joins its newly accepted orders to it.
     """
-    rollup_path = f"{state_dir}/item_rollup"
-    item_rollup(lines, products).write.mode("overwrite").parquet(rollup_path)
+    rollup_path = f"{state_dir}/item_rollup/{new_attempt_id()}"
+    item_rollup(lines, products).write.parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
     table = OrderTable(spark, f"{state_dir}/table")
     sums_path = f"{state_dir}/month_sums"
 
     def update(batch: DataFrame, epoch: int) -> None:
         epoch = int(epoch)
-        table.merge(batch.withColumn(BATCH, F.lit(epoch).cast("bigint")), [epoch])
-        accepted = spark.read.parquet(table.orders_path).where(F.col(BATCH) == epoch).select(*ORDER_COLUMNS)
+        attempt = table.merge(batch.withColumn(BATCH, F.lit(epoch).cast("bigint")), [epoch])
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table.orders_path)
+        accepted = select_attempts(stored, {epoch: attempt}).select(*ORDER_COLUMNS)
         sums = R.monthly_sums(financials_from_rollup(accepted, rollup, returns))
         (
             sums.withColumn(BATCH, F.lit(epoch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .withColumn(ATTEMPT, F.lit(attempt))
+            .write.mode("append")
+            .partitionBy(BATCH, ATTEMPT)
             .parquet(sums_path)
         )
 
     _run(order_stream(spark, landing_dir, files_per_trigger), update, f"{state_dir}/stream")
-    committed = table.committed()
-    if not committed:
-        empty = spark.createDataFrame([], "month string, orders bigint, net decimal(38,2), margin decimal(38,2), done_net decimal(38,2), done bigint, ret bigint")
-        return R.monthly_trend_from_sums(empty)
-    deltas = spark.read.parquet(sums_path).where(F.col(BATCH).isin(committed))
+    sums_schema = (
+        "month string, orders bigint, net decimal(38,2), margin decimal(38,2), "
+        f"done_net decimal(38,2), done bigint, ret bigint, {BATCH} bigint, {ATTEMPT} string"
+    )
+    attempts = table.current_attempts()
+    if not attempts:
+        return R.monthly_trend_from_sums(spark.createDataFrame([], sums_schema))
+    deltas = select_attempts(spark.read.schema(sums_schema).parquet(sums_path), attempts)
     totals = deltas.groupBy("month").agg(*[F.sum(c).alias(c) for c in R.MONTHLY_SUMS])
     return R.monthly_trend_from_sums(totals)
