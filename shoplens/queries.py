@@ -137,7 +137,8 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    values = R.headline_metrics(R.kpis(_fin_from_raw(raw)), R.repeat_purchase_rate(C.dedupe_orders(raw.orders)))
+    repeat = R.repeat_purchase_rate(C.dedupe_orders(raw.orders))
+    values = R.headline_metrics(R.kpis(_fin_from_raw(raw)), repeat)
     path = new_run_dir(spark, raw_dir, "headline_metrics")
     export_key_values(values, path)
     return read_key_values(spark, path).select("name", F.col("value").cast("double").alias("value"))
@@ -193,12 +194,14 @@ def bi_measures_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def bi_measures_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return M.bi_measures(_fin_from_raw(raw), customers=C.clean_customers(raw.customers), by_customer=["acquisition_channel"])
+    customers = C.clean_customers(raw.customers)
+    return M.bi_measures(_fin_from_raw(raw), customers=customers, by_customer=["acquisition_channel"])
 
 
 def bi_measures_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return M.bi_measures(_fin_from_raw(raw), customers=C.clean_customers(raw.customers), by_customer=["country"])
+    customers = C.clean_customers(raw.customers)
+    return M.bi_measures(_fin_from_raw(raw), customers=customers, by_customer=["country"])
 
 
 def bi_measures_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
