@@ -61,18 +61,22 @@ def _session_tz(spark: SparkSession) -> str:
 
 
 def clean_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers with canonical country spelling and blank channels set to 'unknown'."""
     return C.clean_customers(_raw(spark, raw_dir).customers)
 
 
 def dedupe_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per order: its first delivery (smallest ingest_seq), later deliveries ignored."""
     return C.dedupe_orders(_raw(spark, raw_dir).orders)
 
 
 def clean_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines whose order exists; identical lines all kept."""
     return _star(spark, raw_dir).order_items
 
 
 def clean_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Return records whose order exists."""
     return _star(spark, raw_dir).returns
 
 
@@ -80,16 +84,19 @@ def clean_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def item_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Line revenue, cost of goods and units per order with kept lines."""
     star = _star(spark, raw_dir)
     return FN.item_rollup(star.order_items, star.products)
 
 
 def category_order_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Line revenue, cost of goods and units per (category, order)."""
     star = _star(spark, raw_dir)
     return FN.category_order_rollup(star.order_items, star.products)
 
 
 def order_financials(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gross, cost, units, returns, net revenue and margin for every clean order."""
     return _fin_from_raw(_raw(spark, raw_dir))
 
 
@@ -97,45 +104,55 @@ def order_financials(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, net revenue, AOV, gross margin and return rate per order month."""
     return R.monthly_trend(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def channel_economics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, orders, net revenue and per-customer ratios per acquisition channel."""
     raw = _raw(spark, raw_dir)
     return R.channel_economics(C.clean_customers(raw.customers), _fin_from_raw(raw))
 
 
 def category_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item revenue, pre-refund margin, orders and return rate per product category."""
     star = _star(spark, raw_dir)
     return R.category_margin(FN.category_order_rollup(star.order_items, star.products), star.returns)
 
 
 def cohort_repeat(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeat-purchase rate by the month of each customer's first completed order."""
     return R.cohort_repeat(_star(spark, raw_dir).orders)
 
 
 def cohort_repeat_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cohort repeat rate split by acquisition channel."""
     star = _star(spark, raw_dir)
     return R.cohort_repeat_by_channel(star.orders, star.customers)
 
 
 def discount_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Completed orders and their averages per exact discount level."""
     return R.discount_efficiency(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 50 best customers by completed net revenue with dense ranks."""
     return R.top_customers(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One-row KPI summary over all orders."""
     return R.kpis(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of buying customers with two or more completed orders."""
     return R.repeat_purchase_rate(_star(spark, raw_dir).orders)
 
 
 def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven headline values; also written as name=value lines."""
     raw = _raw(spark, raw_dir)
     repeat = R.repeat_purchase_rate(C.dedupe_orders(raw.orders))
     values = R.headline_metrics(R.kpis(_fin_from_raw(raw)), repeat)
@@ -145,38 +162,46 @@ def headline_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Data behind the monthly-revenue and revenue-per-customer charts."""
     raw = _raw(spark, raw_dir)
     fin = _fin_from_raw(raw)
     return R.chart_series(R.monthly_trend(fin), R.channel_economics(C.clean_customers(raw.customers), fin))
 
 
 def kpi_tiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five formatted dashboard tiles from the KPI row."""
     return R.kpi_tiles(R.kpis(_fin_from_raw(_raw(spark, raw_dir))))
 
 
 def customer_order_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lifetime completed-order summary per buying customer."""
     return R.customer_order_stats(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def monthly_channel_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly trend split by acquisition channel."""
     raw = _raw(spark, raw_dir)
     return R.monthly_channel_trend(_fin_from_raw(raw), C.clean_customers(raw.customers))
 
 
 def reconcile_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """KPI totals against the sums over months and over channels."""
     raw = _raw(spark, raw_dir)
     return R.reconcile_totals(_fin_from_raw(raw), C.clean_customers(raw.customers))
 
 
 def late_order_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many days after the order day deliveries arrive, per order month."""
     return R.late_order_arrivals(_raw(spark, raw_dir).orders, _session_tz(spark))
 
 
 def approx_active_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and an approximate distinct-customer count per month."""
     return R.approx_active_customers_by_month(_star(spark, raw_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of completed-order net revenue per month."""
     return R.approx_order_value_quantiles(_fin_from_raw(_raw(spark, raw_dir)))
 
 
@@ -184,31 +209,37 @@ def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def bi_measures_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures over the whole star schema."""
     return M.bi_measures(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def bi_measures_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per order month."""
     fin = _fin_from_raw(_raw(spark, raw_dir)).withColumn("month", month_key(F.col("order_date")))
     return M.bi_measures(fin, by_order=["month"])
 
 
 def bi_measures_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per acquisition channel."""
     raw = _raw(spark, raw_dir)
     customers = C.clean_customers(raw.customers)
     return M.bi_measures(_fin_from_raw(raw), customers=customers, by_customer=["acquisition_channel"])
 
 
 def bi_measures_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per cleaned country."""
     raw = _raw(spark, raw_dir)
     customers = C.clean_customers(raw.customers)
     return M.bi_measures(_fin_from_raw(raw), customers=customers, by_customer=["country"])
 
 
 def bi_measures_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per order status (return-rate denominator over all statuses)."""
     return M.bi_measures(_fin_from_raw(_raw(spark, raw_dir)), by_order=["status"])
 
 
 def bi_measures_by_segment_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per customer segment and order month."""
     raw = _raw(spark, raw_dir)
     fin = _fin_from_raw(raw).withColumn("month", month_key(F.col("order_date")))
     customers = C.clean_customers(raw.customers)
@@ -216,6 +247,7 @@ def bi_measures_by_segment_month(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def bi_measures_by_return_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seven BI measures per return reason of the order."""
     star = _star(spark, raw_dir)
     fin = M.with_return_reason(_fin(star), star.returns)
     return M.bi_measures(fin, by_order=["return_reason"])
@@ -225,27 +257,33 @@ def bi_measures_by_return_reason(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Six data-quality counts of the cleaning step."""
     raw = _raw(spark, raw_dir)
     return Q.quality_report(raw, C.clean_star(raw))
 
 
 def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pass/fail rules over the quality report."""
     return Q.quality_gate(quality_report(spark, raw_dir))
 
 
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, distinct keys and repeated keys of the keyed raw tables."""
     return Q.check_primary_keys(_raw(spark, raw_dir))
 
 
 def find_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw child rows without a parent row, per reference edge."""
     return Q.find_orphan_edges(_raw(spark, raw_dir))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Referential-integrity violations of the cleaned star schema."""
     return Q.check_foreign_keys(_star(spark, raw_dir))
 
 
 def check_nonnegative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Completed orders and those with negative net revenue."""
     return Q.check_nonnegative_revenue(_fin_from_raw(_raw(spark, raw_dir)))
 
 
@@ -259,35 +297,43 @@ def _training(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def history_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-customer features from completed orders up to the cutoff."""
     return FE.history_features(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def history_features_point_in_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """History features counting only returns known at the cutoff."""
     raw = _raw(spark, raw_dir)
     return FE.history_features(_fin_from_raw(raw), returns=raw.returns, point_in_time=True)
 
 
 def future_label(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers who buy again after the cutoff, up to the target end."""
     return FE.future_label(_star(spark, raw_dir).orders)
 
 
 def training_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """History features, customer attributes and the repeat target."""
     return _training(spark, raw_dir)
 
 
 def holdout_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seeded split into exactly 80% training rows and a 20% holdout."""
     return FE.holdout_split(_training(spark, raw_dir))
 
 
 def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numeric features and one-hot levels learned from training rows."""
     return ML.prepare(_star(spark, raw_dir)).encoded
 
 
 def scale_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Encoded features divided by their training population std."""
     return ML.prepare(_star(spark, raw_dir)).scaled()
 
 
 def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Class-balancing weights of the training rows."""
     data = ML.prepare(_star(spark, raw_dir))
     train = data.training.join(data.split.where(F.col("split") == "train"), "customer_id")
     return FE.balanced_weights(train.select("customer_id", "target")).select(
@@ -296,19 +342,23 @@ def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def prevalence_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Holdout scores equal to the training positive rate."""
     return ML.baseline_scores(ML.prepare(_star(spark, raw_dir)))
 
 
 def fit_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Coefficients of the balanced, L2-penalised logistic regression."""
     _, fit = ML.logistic_scores(ML.prepare(_star(spark, raw_dir)))
     return fit.coefficients(spark)
 
 
 def fit_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Holdout scores of the balanced random forest."""
     return ML.forest_scores(ML.prepare(_star(spark, raw_dir)))
 
 
 def score_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Holdout scores of both fitted models; also written as a table."""
     data = ML.prepare(_star(spark, raw_dir))
     logistic, _ = ML.logistic_scores(data)
     scores = logistic.unionByName(ML.forest_scores(data)).checkpoint(eager=True)
@@ -317,22 +367,27 @@ def score_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ROC-AUC of the stand-in score hist_orders / (hist_orders + 3)."""
     return EV.roc_auc(EV.stand_in_scores(_training(spark, raw_dir)))
 
 
 def average_precision(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average precision of the stand-in score."""
     return EV.average_precision(EV.stand_in_scores(_training(spark, raw_dir)))
 
 
 def threshold_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the stand-in score at 0.5."""
     return EV.threshold_metrics(EV.stand_in_scores(_training(spark, raw_dir)), 0.5)
 
 
 def brier_score(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Brier score of the stand-in score."""
     return EV.brier_score(EV.stand_in_scores(_training(spark, raw_dir)))
 
 
 def lift_by_decile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Decile lift table of the stand-in score."""
     return EV.lift_by_decile(EV.stand_in_scores(_training(spark, raw_dir)))
 
 
@@ -348,10 +403,12 @@ def _modelling_run(spark: SparkSession, raw_dir: str, out: str | None = None) ->
 
 
 def train_repeat_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Model metrics of the modelling run (which also writes its outputs)."""
     return _modelling_run(spark, raw_dir).metrics
 
 
 def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fitted model with the highest holdout ROC-AUC (its name is also written)."""
     return _modelling_run(spark, raw_dir).best
 
 
@@ -359,18 +416,22 @@ def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full-refresh build; returns the quality report."""
     return WH.build_warehouse(_raw(spark, raw_dir), new_run_dir(spark, raw_dir, "warehouse"))
 
 
 def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed warehouse load; returns rows written per table."""
     return WH.write_warehouse(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "typed_warehouse"))
 
 
 def export_star_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """CSV export of the five star tables; returns rows written per table."""
     return WH.export_star_csv(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "star_csv"))
 
 
 def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarantine of discarded raw rows; returns counts per order and reason."""
     return WH.rejected_rows(_raw(spark, raw_dir), new_run_dir(spark, raw_dir, "quarantine"))
 
 
@@ -412,6 +473,7 @@ def _ingest_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
 
 
 def incremental_order_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order table after merging every daily delivery batch."""
     state = _ingest_run_dir(spark, raw_dir, "order_upsert")
     table = IN.ingest_orders(_raw(spark, raw_dir).orders, state, batches_per_commit=REPLAY_BATCHES_PER_COMMIT)
     return table.table()
@@ -432,11 +494,13 @@ LINE_ORDER = ["order_id", "product_id", "quantity", "unit_price"]
 
 
 def weighted_sample_lines(spark: SparkSession, raw_dir: str, n: int = 1_000_000, seed: int = 7) -> DataFrame:
+    """Seeded sample of kept lines with replacement, weighted by quantity."""
     lines = _star(spark, raw_dir).order_items
     return SA.weighted_sample(lines, "quantity", n, seed, LINE_ORDER)
 
 
 def weighted_pick_per_group(spark: SparkSession, raw_dir: str, k: int = 3, seed: int = 7) -> DataFrame:
+    """Seeded weighted picks of distinct products per category."""
     star = _star(spark, raw_dir)
     units = star.order_items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     products = star.products.select("product_id", "category").join(units, "product_id")
@@ -446,6 +510,7 @@ def weighted_pick_per_group(spark: SparkSession, raw_dir: str, k: int = 3, seed:
 def corrupt_values(
     spark: SparkSession, raw_dir: str, k: int | None = None, mode: str = "upper", seed: int = 7
 ) -> DataFrame:
+    """Customers with exactly k seeded country values re-cased or blanked."""
     customers = _raw(spark, raw_dir).customers
     if k is None:
         k = customers.count() // 100
@@ -453,6 +518,7 @@ def corrupt_values(
 
 
 def inject_duplicates(spark: SparkSession, raw_dir: str, k: int = 1000, seed: int = 7) -> DataFrame:
+    """Raw orders plus exact copies of k seeded rows."""
     orders = _raw(spark, raw_dir).orders
     return SA.inject_duplicates(orders, k, seed, ["ingest_seq", "order_id"])
 
@@ -461,13 +527,16 @@ def inject_duplicates(spark: SparkSession, raw_dir: str, k: int = 1000, seed: in
 
 
 def return_reason_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returned orders, refunds and shares per return reason."""
     raw = _raw(spark, raw_dir)
     return R.return_reason_mix(_fin_from_raw(raw), raw.returns)
 
 
 def device_payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, net revenue and AOV per month, device and payment method."""
     return R.device_payment_mix(_fin_from_raw(_raw(spark, raw_dir)))
 
 
 def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintiles and a segment per customer."""
     return FE.rfm_segments(_fin_from_raw(_raw(spark, raw_dir)))
