@@ -1,4 +1,5 @@
-"""Model checks on small synthetic tables built here (rows are made up)."""
+"""Model checks: small synthetic tables built here (rows are made up), and the laws of one
+modelling run over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from shoplens.operators import evaluation as EV
 from shoplens.operators import features as FE
 from shoplens.operators import models as MD
+from shoplens.operators.clean import RawTables, clean_star
+from shoplens.plans.modelling import train_repeat_models
+
+from .conftest import data_dir
 
 
 def _planted(spark, n=600, seed=3):
@@ -94,3 +99,28 @@ def test_encoding_orders_names_and_zeroes_unseen_levels(spark):
     ]
     c = encoded.where("customer_id = 'c'").first()["features"]
     assert c == [0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 0.0, 1.0, 1.0, 0.0, 1.0]
+
+
+def test_modelling_run_laws(spark):
+    result = train_repeat_models(clean_star(RawTables.read(spark, data_dir("sf0.01"))))
+    metrics = {r["model"]: r for r in result.metrics.collect()}
+    assert set(metrics) == {"prevalence_baseline", "logistic", "random_forest"}
+    for r in metrics.values():
+        for c in ["roc_auc", "avg_precision", "precision", "recall", "f1", "brier"]:
+            assert 0.0 <= r[c] <= 1.0
+    preds = result.predictions
+    holdout = preds.where("model = 'prevalence_baseline'")
+    rate = holdout.agg(F.avg("actual")).first()[0]
+    base = metrics["prevalence_baseline"]
+    assert base["roc_auc"] == pytest.approx(0.5)
+    assert (base["precision"], base["recall"], base["f1"]) == (0.0, 0.0, 0.0)
+    assert base["avg_precision"] == pytest.approx(rate)
+    assert metrics["logistic"]["roc_auc"] >= 0.60 and metrics["random_forest"]["roc_auc"] >= 0.60
+    n = holdout.count()
+    assert preds.where("model = 'logistic'").count() == n and preds.where("model = 'random_forest'").count() == n
+    best = result.best.first()
+    fitted = {m: metrics[m]["roc_auc"] for m in ("logistic", "random_forest")}
+    want = "logistic" if fitted["logistic"] >= fitted["random_forest"] else "random_forest"
+    assert best["model"] == want
+    lift = result.lift.collect()
+    assert sum(r["customers"] for r in lift) == n
