@@ -1,4 +1,4 @@
--- Raw child rows whose parent is missing, per reference edge.
+-- Raw child rows whose parent is missing, per foreign-key edge.
 WITH o AS (
   SELECT 'order_to_customer' AS edge, customer_id AS k FROM raw_orders
    WHERE customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)

@@ -273,7 +273,7 @@ def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def find_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw child rows without a parent row, per reference edge."""
+    """Raw child rows without a parent row, per foreign-key edge."""
     return Q.find_orphan_edges(_raw(spark, raw_dir))
 
 
