@@ -126,8 +126,14 @@ def holdout_split(df: DataFrame, key: str = "customer_id", fraction: float = 0.8
     return ranked.select(key, F.when(F.col("_pos") < n_train, "train").otherwise("test").alias("split"))
 
 
-def feature_names(train: DataFrame) -> list[str]:
-    """Numeric names plus 'prefix=value' for every level seen in training, sorted."""
+def feature_names(train: DataFrame, min_level_count: int | None = None) -> list[str]:
+    """Numeric names plus 'prefix=value' for every level seen in training, sorted.
+
+    With ``min_level_count`` only levels held by at least that many training
+    rows get a column; rarer levels then encode as all zeros, like unseen
+    ones. That bounds the vector width when a column has free-text values
+    (tracking strings in the channel). By default every level is kept.
+    """
     names = list(NUMERIC_FEATURES)
     levels = train.select(
         F.explode(
@@ -138,7 +144,11 @@ def feature_names(train: DataFrame) -> list[str]:
                 ]
             )
         ).alias("name")
-    ).where(F.col("name").isNotNull()).distinct()
+    ).where(F.col("name").isNotNull())
+    if min_level_count:
+        levels = levels.groupBy("name").count().where(F.col("count") >= min_level_count).select("name")
+    else:
+        levels = levels.distinct()
     names += [r["name"] for r in levels.collect()]
     return sorted(names)
 
@@ -179,10 +189,12 @@ def _indicator(column: str):
     return one_hot
 
 
-def encoded_table(table: DataFrame, split: DataFrame) -> tuple[DataFrame, list[str]]:
+def encoded_table(
+    table: DataFrame, split: DataFrame, min_level_count: int | None = None
+) -> tuple[DataFrame, list[str]]:
     """``customer_id, split, features, target`` and the feature names."""
     with_split = table.join(split, "customer_id")
-    names = feature_names(with_split.where(F.col("split") == "train"))
+    names = feature_names(with_split.where(F.col("split") == "train"), min_level_count)
     encoded = with_split.select(
         "customer_id", "split", encode_features(with_split, names).alias("features"), "target"
     )

@@ -124,3 +124,17 @@ def test_modelling_run_laws(spark):
     assert best["model"] == want
     lift = result.lift.collect()
     assert sum(r["customers"] for r in lift) == n
+
+
+def test_rare_levels_can_be_dropped(spark):
+    table = spark.createDataFrame(
+        [(f"c{i}", 1, 1.0, 1.0, 0.0, 0, 1, "UK", "email" if i < 3 else f"email?id={i}", "pro", i % 2) for i in range(5)],
+        "customer_id string, hist_orders bigint, hist_revenue double, hist_aov double, avg_discount double, "
+        "hist_returns bigint, recency_days int, country string, acquisition_channel string, "
+        "customer_segment string, target int",
+    )
+    split = spark.createDataFrame([(f"c{i}", "train") for i in range(5)], "customer_id string, split string")
+    _, all_names = FE.encoded_table(table, split)
+    _, kept = FE.encoded_table(table, split, min_level_count=2)
+    assert "channel=email?id=4" in all_names and "channel=email?id=4" not in kept
+    assert "channel=email" in kept
