@@ -153,7 +153,7 @@ class PieceModel:
             counts.append(len(found))
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        self._learn(list(set(words) - self.places.keys()))
+        self._learn(list({w for w in words if w not in self.places}))
         place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         lengths = self.ends[place] - self.ends[place - 1]
         word_ends = np.cumsum(lengths)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import contamination, language, near_duplicates, pieces, surrogates
+from shoplens.llm import contamination, language, maxent, near_duplicates, neighbours, pieces, prefix_tokens, site_quality, surrogates
 
 #: Key of the surrogates in reports that leave no original to protect; pass your own for data you publish.
 SURROGATE_KEY = "corpus"
@@ -42,3 +42,27 @@ def piece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Benchmark items that documents hold, verbatim or with other numbers and names."""
     return contamination.leaked_items(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents is held out from learning."""
+    docs = _table(spark, corpus_dir, "documents")
+    found = maxent.score_texts(docs, docs.where(language.fold(docs["doc_id"], 10) != 0))
+    held_out = (language.fold(found["doc_id"], 10) == 0).alias("held_out")
+    return found.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tokens of every document, and how much of it fits into 512."""
+    return prefix_tokens.count_tokens(_table(spark, corpus_dir, "documents"), prefix_tokens.read_tokenizer(), limit=512)
+
+
+def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Quality of every document, with its source as host and the source's languages as paths."""
+    docs = _table(spark, corpus_dir, "documents")
+    return site_quality.judge_quality(docs, _table(spark, corpus_dir, "labels"), host=docs["source"], path=docs["lang"])
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, corpus_dir, "embeddings"), "vec_id % 100 = 0")
