@@ -23,9 +23,9 @@ CUTS = 5
 CELL = 512
 ROUNDS = 4
 #: Best finds kept for each query, and how many of them are followed in one step.
-BEAM = 96
-FOLLOWED = 24
-STEPS = 12
+BEAM = 256
+FOLLOWED = 64
+STEPS = 8
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
