@@ -9,6 +9,7 @@ graph from each query's best finds to their neighbours until none is closer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,9 @@ def _cells(vectors: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
 def _first_links(nodes: DataFrame, width: int) -> DataFrame:
     """Links between vectors of the same cell, for each way of cutting the space."""
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(11)
+    def linked(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        # Each turn cuts elsewhere, or the cells' vectors would never meet those of other cells.
+        rng = np.random.default_rng(turn)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -97,11 +99,11 @@ def _first_links(nodes: DataFrame, width: int) -> DataFrame:
                 yield _closest(ids[None, rows], vectors[None, rows], np.ones((1, len(rows)), bool), None, LINKS // 2)
 
     found = None
-    for direction in np.random.default_rng(7).normal(size=(CUTS, width)):
+    for turn, direction in enumerate(np.random.default_rng(7).normal(size=(CUTS, width))):
         weights = F.array(*[F.lit(float(x)) for x in direction])
         along = F.aggregate(F.zip_with("embedding", weights, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
         ordered = nodes.withColumn("along", along).repartitionByRange("along", "node").sortWithinPartitions("along").select("node", "embedding")
-        links = ordered.mapInArrow(linked, _LINK)
+        links = ordered.mapInArrow(partial(linked, turn=turn), _LINK)
         found = links if found is None else found.union(links)
     return found
 
