@@ -239,9 +239,13 @@ def balanced_weights(train: DataFrame, label: str = "target") -> DataFrame:
     return train.withColumn("weight", weight.otherwise(F.lit(None).cast("double")))
 
 
-def _quintile(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    ranked = running_totals(df, order + [F.col("customer_id").asc()], pos_col="_pos", size_col="_n")
-    return ranked.withColumn(name, score_buckets("_pos", "_n", 5)).drop("_pos", "_n")
+def _quintile(df: DataFrame, value: str, best_last: bool, name: str) -> DataFrame:
+    order = F.col(value).asc() if best_last else F.col(value).desc()
+    ranked = running_totals(df, [order, F.col("customer_id").asc()], pos_col="_pos", size_col="_n")
+    # Customers with equal values share the place of the first of them.
+    first = ranked.groupBy(value).agg(F.min("_pos").alias("_first"), F.first("_n").alias("_size"))
+    scores = first.select(value, score_buckets("_first", "_size", 5).alias(name))
+    return df.join(scores, value)
 
 
 # Segment rules on the 1-5 recency, frequency and monetary scores, checked in
@@ -260,14 +264,14 @@ def rfm_segments(fin: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> Data
 
     Over customers with a completed order on or before the cutoff. Each
     score is the customer's quintile (1 to 5, 5 best: most recent, most
-    orders, most net revenue) in a global order with customer id as the
-    tiebreaker, so quintile sizes differ by at most one. Quintiles come from
-    :func:`running_totals`, never a single-partition sort.
+    orders, most net revenue) in a global order; customers with equal values
+    share a score. Quintiles come from :func:`running_totals`, never a
+    single-partition sort.
     """
     hist = history_features(fin, cutoff).select("customer_id", "recency_days", "hist_orders", "hist_revenue")
-    scored = _quintile(hist, [F.col("recency_days").desc()], "r_score")
-    scored = _quintile(scored, [F.col("hist_orders").asc()], "f_score")
-    scored = _quintile(scored, [F.col("hist_revenue").asc()], "m_score")
+    scored = _quintile(hist, "recency_days", False, "r_score")
+    scored = _quintile(scored, "hist_orders", True, "f_score")
+    scored = _quintile(scored, "hist_revenue", True, "m_score")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = None
     for label, rule in RFM_SEGMENTS:

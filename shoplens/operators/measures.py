@@ -43,34 +43,42 @@ def bi_measures(
     by_order: Sequence[str] = (),
     customers: DataFrame | None = None,
     by_customer: Sequence[str] = (),
+    status: str | None = None,
 ) -> DataFrame:
     """The seven measures per slice.
 
+    Filter ``fin`` and ``customers`` beforehand by anything but the status.
+    ``status`` counts only orders of that status, except in the denominator of
+    the return rate, which stays the number of completed orders.
+
     ``fin`` is the order-financials table, optionally with extra order-level
     slice columns named in ``by_order`` (e.g. a month or a return reason).
     ``by_customer`` names columns of ``customers`` to slice by.
     """
     by_order = list(by_order)
     by_customer = list(by_customer)
+    counted = F.lit(True) if status is None else F.col("status") == status
     level1 = fin.groupBy("customer_id", *by_order).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum(F.col("gross_revenue") - F.col("refund_amount")).alias("net"),
-        F.sum("returned").alias("ret"),
+        F.count_if(counted).alias("n_orders"),
+        F.sum(F.when(counted, F.col("gross_revenue") - F.col("refund_amount"))).alias("net"),
+        F.sum(F.when(counted, F.col("returned"))).alias("ret"),
         F.count_if(is_completed()).alias("done"),
     )
     if by_customer:
         if customers is None:
             raise ValueError("slicing by customer attributes needs the customer table")
-        level1 = level1.join(customers.select("customer_id", *by_customer), "customer_id", "left")
+        level1 = level1.join(customers.select("customer_id", *by_customer), "customer_id", "left" if status is None else "inner")
     keys = by_customer + by_order
     level2 = level1.groupBy(*keys).agg(
         F.sum("net").cast("decimal(38,2)").alias("net_revenue"),
         F.sum("n_orders").cast("bigint").alias("orders"),
-        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("n_orders") > 0).alias("customers"),
         F.sum("ret").alias("ret"),
         F.sum("done").alias("done"),
         F.count_if(F.col("n_orders") >= 2).alias("repeat_customers"),
     )
+    if status is not None:
+        level2 = level2.where(F.col("orders") > 0)
     if "status" in keys:
         others = [k for k in keys if k != "status"]
         totals = level1.groupBy(*others).agg(F.sum("done").alias("done_all")) if others else level1.agg(

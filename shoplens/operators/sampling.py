@@ -123,12 +123,14 @@ def corrupt_values(df: DataFrame, column: str, key: str, k: int, mode: str, seed
 
 
 def inject_duplicates(df: DataFrame, k: int, seed: int, key_cols: list[str]) -> DataFrame:
-    """All rows plus exact copies of k rows chosen at random by seed.
+    """All rows plus exact copies of k distinct rows chosen at random by seed.
+
+    Rows that agree in ``key_cols`` are copies of each other and count once.
 
     The result is spread over partitions by a seeded hash, so the copies are
     mixed in with the originals rather than appended at the end.
     """
-    marked = choose_exactly(df, k, seed, key_cols)
-    copies = marked.where(F.col("_chosen")).select(*df.columns)
+    draw = seeded_hash(seed, *[F.col(c) for c in key_cols])
+    copies = df.dropDuplicates(key_cols).orderBy(draw, *key_cols).limit(k)
     mixed = df.unionByName(copies)
     return mixed.repartition(seeded_hash(seed + 1, *[F.col(c) for c in df.columns]))

@@ -1,19 +1,18 @@
 -- Item revenue, pre-refund margin, orders and order return rate per category.
 WITH {clean_star},
-cat AS (
-  SELECT p.category, l.order_id,
-         SUM(l.quantity * l.unit_price) AS revenue, SUM(l.quantity * p.unit_cost) AS cogs
-  FROM clean_order_lines l JOIN raw_products p USING (product_id)
-  GROUP BY 1, 2
+sold AS (
+  FROM clean_order_lines NATURAL JOIN raw_products
+  SELECT category, sum(quantity * unit_price) AS revenue, sum(quantity * (unit_price - unit_cost)) AS margin
+  GROUP BY category
 ),
-t AS (
-  SELECT c.category, SUM(c.revenue) AS rev, SUM(c.revenue - c.cogs) AS margin,
-         COUNT(DISTINCT c.order_id) AS orders, SUM(COALESCE(r.returned, 0)) AS ret
-  FROM cat c LEFT JOIN clean_returns r USING (order_id)
-  GROUP BY 1
+touched AS (
+  -- An order counts once in every category that it has lines of.
+  FROM (SELECT DISTINCT category, order_id FROM clean_order_lines NATURAL JOIN raw_products)
+  SELECT category, count(*) AS orders,
+         count(*) FILTER (order_id IN (SELECT order_id FROM clean_returns WHERE returned = 1)) AS returned
+  GROUP BY category
 )
-SELECT category, CAST(ROUND(rev, 2) AS DOUBLE) AS item_revenue,
-       CAST(ROUND(margin, 2) AS DOUBLE) AS pre_refund_margin,
-       CAST(orders AS BIGINT) AS orders,
-       ((2 * CAST(ret AS HUGEINT) * 10000 + orders) // (2 * orders)) / 10000.0 AS order_return_rate
-FROM t ORDER BY pre_refund_margin DESC, category
+FROM sold JOIN touched USING (category)
+SELECT category, CAST(revenue AS DOUBLE) AS item_revenue, CAST(margin AS DOUBLE) AS pre_refund_margin, orders,
+       (20000 * returned + orders) // (2 * orders) / 10000.0 AS order_return_rate
+ORDER BY pre_refund_margin DESC, category

@@ -1,12 +1,9 @@
 -- Top 50 customers by completed net revenue with dense revenue ranks.
-WITH {clean_star},
-spend AS (
-  SELECT customer_id, COUNT(*) AS orders, SUM(net_revenue) AS net
-  FROM order_financials WHERE status = 'completed' GROUP BY 1
-),
-ranked AS (
-  SELECT customer_id, orders, net, DENSE_RANK() OVER (ORDER BY net DESC) AS revenue_rank FROM spend
-)
-SELECT customer_id, CAST(orders AS BIGINT) AS orders, CAST(ROUND(net, 2) AS DOUBLE) AS net_revenue,
-       CAST(revenue_rank AS INTEGER) AS revenue_rank
-FROM ranked ORDER BY revenue_rank, customer_id LIMIT 50
+WITH {clean_star}
+FROM order_financials
+SELECT customer_id, count(*) AS orders, CAST(sum(net_revenue) AS DOUBLE) AS net_revenue,
+       CAST(dense_rank() OVER (ORDER BY sum(net_revenue) DESC) AS INTEGER) AS revenue_rank
+WHERE status = 'completed'
+GROUP BY customer_id
+ORDER BY revenue_rank, customer_id
+LIMIT 50

@@ -26,7 +26,7 @@ from .plans import ingest as IN
 from .plans import modelling as ML
 from .plans import reporting as RP
 from .plans import warehouse as WH
-from .session import new_run_dir
+from .session import current_run, new_run_dir, publish_run
 from .sources.files import export_key_values, export_report, read_key_values, write_csv_table, write_text_value
 
 
@@ -117,7 +117,8 @@ def channel_economics(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item revenue, pre-refund margin, orders and return rate per product category."""
     star = _star(spark, raw_dir)
-    return R.category_margin(FN.category_order_rollup(star.order_items, star.products), star.returns)
+    # The rollup holds known orders only, so returns of unknown ones find no partner.
+    return R.category_margin(FN.category_order_rollup(star.order_items, star.products), _raw(spark, raw_dir).returns)
 
 
 def cohort_repeat(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -253,6 +254,14 @@ def bi_measures_by_return_reason(spark: SparkSession, raw_dir: str) -> DataFrame
     return M.bi_measures(fin, by_order=["return_reason"])
 
 
+def bi_measures_filtered(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The measures per segment for orders that UK and German customers cancelled within twelve months."""
+    raw = _raw(spark, raw_dir)
+    fin = _fin_from_raw(raw).where("order_date BETWEEN DATE'2024-07-01' AND DATE'2025-06-30'")
+    customers = C.clean_customers(raw.customers).where("country IN ('UK', 'Germany')")
+    return M.bi_measures(fin, customers=customers, by_customer=["customer_segment"], status="cancelled")
+
+
 # --- data quality ---------------------------------------------------------
 
 
@@ -417,12 +426,24 @@ def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full-refresh build; returns the quality report."""
-    return WH.build_warehouse(_raw(spark, raw_dir), new_run_dir(spark, raw_dir, "warehouse"))
+    run = new_run_dir(spark, raw_dir, "warehouse")
+    report = WH.build_warehouse(_raw(spark, raw_dir), run)
+    publish_run(spark, raw_dir, "warehouse", run)
+    return report
 
 
 def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed warehouse load; returns rows written per table."""
-    return WH.write_warehouse(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "typed_warehouse"))
+    run = new_run_dir(spark, raw_dir, "typed_warehouse")
+    counts = WH.write_warehouse(_star(spark, raw_dir), run)
+    publish_run(spark, raw_dir, "typed_warehouse", run)
+    return counts
+
+
+def current_warehouse(spark: SparkSession, raw_dir: str) -> WH.Warehouse | None:
+    """The warehouse that ``build_warehouse`` completed last, or None before the first."""
+    run = current_run(spark, raw_dir, "warehouse")
+    return WH.open_warehouse(spark, run) if run else None
 
 
 def export_star_csv(spark: SparkSession, raw_dir: str) -> DataFrame:

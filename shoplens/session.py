@@ -14,7 +14,9 @@ import re
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "shoplens.output.dir"
 
@@ -73,8 +75,31 @@ def dataset_output_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
 def new_run_dir(spark: SparkSession, raw_dir: str, job: str) -> str:
     """A fresh, time-ordered folder for one run of a job over one input folder.
 
-    Each run writes a complete new version here; the latest run is the one
-    with the greatest name. Earlier runs are left in place.
+    Each run writes a complete new version here. It becomes the current one
+    with :func:`publish_run`; earlier runs are left in place.
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{dataset_output_dir(spark, raw_dir, job)}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_run(spark: SparkSession, raw_dir: str, job: str, run_dir: str) -> None:
+    """Make a completely written run the current one of its job.
+
+    Runs are published by adding a line to a log, so a run that failed
+    half-way is never current and readers never see a mixture.
+    """
+    log = f"{dataset_output_dir(spark, raw_dir, job)}/_published"
+    entry = spark.createDataFrame([(time.time_ns(), run_dir)], "published_at bigint, run string")
+    entry.coalesce(1).write.mode("append").parquet(log)
+
+
+def current_run(spark: SparkSession, raw_dir: str, job: str) -> str | None:
+    """Folder of the run published last, or None before the first."""
+    log = f"{dataset_output_dir(spark, raw_dir, job)}/_published"
+    try:
+        entries = spark.read.parquet(log)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return entries.agg(F.max_by("run", "published_at")).first()[0]

@@ -104,14 +104,16 @@ def test_weighted_pick_first_choice_frequency(spark):
     assert abs(firsts["p0"] / seeds - 0.5) < 0.15
 
 
-def test_rfm_scores_are_balanced_quintiles(spark):
+def test_rfm_scores_are_quintiles_that_equal_customers_share(spark):
     rows = queries.rfm_segments(spark, data_dir("sf0.001")).collect()
     n = len(rows)
     for score, measure, better in [("r_score", "recency_days", -1), ("f_score", "hist_orders", 1), ("m_score", "hist_revenue", 1)]:
-        sizes = collections.Counter(r[score] for r in rows)
-        assert set(sizes) <= {1, 2, 3, 4, 5}
-        assert max(sizes.values()) - min(sizes.values()) <= 1 and sum(sizes.values()) == n
-        ordered = sorted(rows, key=lambda r: (better * r[measure], r["customer_id"]))
-        assert [r[score] for r in ordered] == sorted(r[score] for r in rows)
+        ordered = sorted(rows, key=lambda r: better * r[measure])
+        values = [r[measure] for r in ordered]
+        bounds = [-(-n * (s - 1) // 5) for s in range(1, 6)]
+        for row in ordered:
+            place = values.index(row[measure])
+            assert abs(row[score] - sum(place >= b for b in bounds)) <= (place in {b - 1 for b in bounds})
+        assert all(len({r[score] for r in rows if r[measure] == v}) == 1 for v in set(values))
     assert all(r["rfm_cell"] == f"{r['r_score']}{r['f_score']}{r['m_score']}" for r in rows)
     assert {r["segment"] for r in rows} <= {"champions", "loyal", "at_risk", "new", "hibernating", "regular"}
