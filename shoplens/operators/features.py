@@ -103,17 +103,27 @@ def training_table(
     orders: DataFrame,
     cutoff: dt.date | str = DEFAULT_CUTOFF,
     end: dt.date | str = DEFAULT_END,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
-    """History features, customer attributes and the target, per customer with history."""
-    hist = history_features(fin, cutoff)
-    attrs = customers.select("customer_id", *CATEGORY_PREFIXES)
-    label = future_label(orders, cutoff, end)
-    joined = left_join_default(hist.join(attrs, "customer_id", "left"), label, "customer_id", {"target": 0})
+    """History features, customer attributes and the target, per customer with history.
+
+    With ``returns`` the features count only returns known at the cutoff.
+    """
+    hist = customer_features(fin, customers, cutoff, returns)
+    joined = left_join_default(hist, future_label(orders, cutoff, end), "customer_id", {"target": 0})
     return joined.select(
         "customer_id", *NUMERIC_FEATURES, *CATEGORY_PREFIXES, F.col("target").cast("int").alias("target")
     )
 
 
+def customer_features(
+    fin: DataFrame, customers: DataFrame, cutoff: dt.date | str, returns: DataFrame | None = None
+) -> DataFrame:
+    """History features and attributes per customer with history, point-in-time if ``returns`` is given."""
+    hist = history_features(fin, cutoff, returns, point_in_time=returns is not None)
+    return hist.join(customers.select("customer_id", *CATEGORY_PREFIXES), "customer_id", "left")
+
+
 def holdout_split(df: DataFrame, key: str = "customer_id", fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Exactly floor(fraction * n) 'train' rows, the rest 'test', chosen at random.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from ..operators import features as FE
 from ..operators import models as MD
 from ..operators.clean import CleanStar
 from ..operators.financials import order_financials
+from ..operators.ordering import running_totals
+from ..operators.relational import score_buckets
 from ..session import checkpoint_base
 
 
@@ -54,6 +57,76 @@ def prepare(
     return PreparedData(training, split, encoded, names, scales)
 
 
+def prepare_periods(train: DataFrame, scored: DataFrame) -> PreparedData:
+    """Encodings and scale factors learned from ``train`` alone, applied to ``scored`` as well.
+
+    Both have the columns of a training table; the target of ``scored`` may be null.
+    """
+    checkpoint_base(train.sparkSession)
+    rows = train.withColumn("split", F.lit("train")).unionByName(scored.withColumn("split", F.lit("test")))
+    rows = rows.checkpoint(eager=True)
+    names = FE.feature_names(rows.where(F.col("split") == "train"))
+    encoded = rows.select("customer_id", "split", FE.encode_features(rows, names).alias("features"), "target")
+    encoded = encoded.checkpoint(eager=True)
+    return PreparedData(rows, rows.select("customer_id", "split"), encoded, names, FE.population_std(encoded, len(names)))
+
+
+#: Training cutoff, scoring date and end of three successive quarters.
+BACKTEST_PERIODS = [
+    ("2024-05-31", "2024-08-31", "2024-11-30"),
+    ("2024-08-31", "2024-11-30", "2025-02-28"),
+    ("2024-11-30", "2025-02-28", "2025-05-31"),
+]
+
+
+def backtest(star: CleanStar, periods: list[tuple[str, str, str]] = BACKTEST_PERIODS) -> tuple[DataFrame, DataFrame]:
+    """Train on each earlier period and score the next: (predictions, metrics) of all periods.
+
+    Features count only returns known at their own cutoff, so a model never
+    sees what was still to come when it would have been used.
+    """
+    checkpoint_base(star.orders.sparkSession)
+    fin = order_financials(star.orders, star.order_items, star.products, star.returns).checkpoint(eager=True)
+    predictions, metrics = [], []
+    for cutoff, scoring, end in periods:
+        train = FE.training_table(fin, star.customers, fin, cutoff, scoring, star.returns)
+        data = prepare_periods(train, FE.training_table(fin, star.customers, fin, scoring, end, star.returns))
+        found = baseline_scores(data).unionByName(logistic_scores(data)[0]).unionByName(forest_scores(data))
+        found = found.withColumn("scoring_date", F.lit(scoring).cast("date")).checkpoint(eager=True)
+        sizes = found.groupBy("scoring_date", "model").agg(
+            F.count(F.lit(1)).alias("customers"), F.avg("actual").alias("positive_rate")
+        )
+        predictions.append(found)
+        metrics.append(sizes.join(EV.model_metrics(found.drop("scoring_date")), "model").select("scoring_date", *sizes.columns[1:], *EV.METRICS))
+    return reduce(DataFrame.unionByName, predictions), reduce(DataFrame.unionByName, metrics)
+
+
+def score_customers(
+    star: CleanStar, today: dt.date | str = "2025-06-30", cutoff: dt.date | str = "2025-03-31"
+) -> DataFrame:
+    """Every customer's chance of buying again, in ten ranked groups.
+
+    The logistic model learns from what customers known at ``cutoff`` did until
+    ``today`` and is applied to the customers as they are today.
+    """
+    checkpoint_base(star.orders.sparkSession)
+    fin = order_financials(star.orders, star.order_items, star.products, star.returns).checkpoint(eager=True)
+    train = FE.training_table(fin, star.customers, fin, cutoff, today, star.returns)
+    now = FE.customer_features(fin, star.customers, today, star.returns).withColumn("target", F.lit(None).cast("int"))
+    data = prepare_periods(train, now)
+    scores, _ = logistic_scores(data)
+    known = data.rows(data.training, "test").select("customer_id", "hist_orders", "recency_days")
+    ranked = running_totals(
+        scores.select("customer_id", "probability").join(known, "customer_id"),
+        [F.col("probability").desc(), F.col("customer_id").asc()],
+        pos_col="_pos",
+        size_col="_n",
+    )
+    return ranked.select(
+        "customer_id", "probability", score_buckets("_pos", "_n").alias("decile"), "hist_orders", "recency_days"
+    )
+
+
 @dataclass
 class ModellingResult:
     predictions: DataFrame

@@ -17,10 +17,12 @@ from .operators import clean as C
 from .operators import evaluation as EV
 from .operators import features as FE
 from .operators import financials as FN
+from .operators import insights as IS
 from .operators import measures as M
 from .operators import quality as Q
 from .operators import reports as R
 from .operators import sampling as SA
+from .operators.relational import dedupe_keep_first
 from .plans import acceptance as AC
 from .plans import ingest as IN
 from .plans import modelling as ML
@@ -421,6 +423,28 @@ def best_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _modelling_run(spark, raw_dir).best
 
 
+def backtest_repeat_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Metrics of models trained on earlier periods and tried on the next; predictions are also written."""
+    predictions, metrics = ML.backtest(_star(spark, raw_dir))
+    write_csv_table(predictions, f"{new_run_dir(spark, raw_dir, 'backtest')}/predictions")
+    return metrics
+
+
+def score_current_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer's chance of buying again within three months; the list is also written."""
+    scores = ML.score_customers(_star(spark, raw_dir)).checkpoint(eager=True)
+    write_csv_table(scores, new_run_dir(spark, raw_dir, "customer_scores"))
+    return scores
+
+
+def feature_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far customers' features moved between the model's cutoff and the end of June 2025."""
+    raw = _raw(spark, raw_dir)
+    fin, customers = _fin_from_raw(raw), C.clean_customers(raw.customers)
+    then, now = (FE.customer_features(fin, customers, d, raw.returns) for d in (FE.DEFAULT_CUTOFF, "2025-06-30"))
+    return IS.feature_drift(then, now)
+
+
 # --- warehouse, reporting and acceptance jobs ------------------------------
 
 
@@ -561,3 +585,34 @@ def device_payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintiles and a segment per customer."""
     return FE.rfm_segments(_fin_from_raw(_raw(spark, raw_dir)))
+
+
+def revenue_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each month's net revenue changed after month end, by late orders and later refunds."""
+    raw = _raw(spark, raw_dir)
+    rollup = FN.item_rollup(raw.order_items, raw.products)
+    first = dedupe_keep_first(raw.orders, ["order_id"], ["ingest_seq"])
+    return IS.revenue_restatement(first, rollup, raw.returns, _session_tz(spark))
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and revenue of every first-purchase month in each month since."""
+    return IS.cohort_retention(_fin_from_raw(_raw(spark, raw_dir)))
+
+
+def product_margin_leaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What discounts, refunds and costs take from each product's list-price value."""
+    raw = _raw(spark, raw_dir)
+    return IS.product_margin_leaks(C.dedupe_orders(raw.orders), raw.order_items, raw.products, raw.returns)
+
+
+def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five products most closely tied to each product in completed orders."""
+    raw = _raw(spark, raw_dir)
+    return IS.bought_together(C.dedupe_orders(raw.orders), raw.order_items)
+
+
+def redelivery_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose last delivery differs from the first that counts, and the revenue at stake."""
+    raw = _raw(spark, raw_dir)
+    return IS.redelivery_impact(raw.orders, FN.item_rollup(raw.order_items, raw.products), raw.returns)
