@@ -14,14 +14,16 @@ output, so the lines, returns and orders all end up partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_country, fill_blank
 from ..sources.raw import ORDER_COLUMNS, read_raw_table
-from .relational import dedupe_keep_first, drop_orphans
+from .relational import dedupe_keep_first, drop_orphans, find_orphans
 
 
 @dataclass(frozen=True)
@@ -117,39 +119,26 @@ def clean_star(raw: RawTables) -> CleanStar:
     )
 
 
-def rejected_rows_detail(raw: RawTables) -> DataFrame:
-    """Every raw row that cleaning discards, with its source table and reason.
+def rejected_rows(raw: RawTables) -> dict[str, DataFrame]:
+    """Per source table the raw rows that cleaning discards, as they are, with the reason.
 
     ``duplicate_order``: raw order rows other than the single kept first
     arrival (exact repeats of the kept row included). ``orphan_line`` and
     ``orphan_return``: lines and returns whose order is absent.
     """
     arrival = Window.partitionBy("order_id").orderBy("ingest_seq")
-    ranked = raw.orders.withColumn("_copy", F.row_number().over(arrival))
-    dup = ranked.where(F.col("_copy") > 1).select(
-        F.lit("raw_orders").alias("source_table"),
-        "order_id",
-        F.lit("duplicate_order").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.orders.columns])).alias("row_json"),
-    )
-    keys = order_keys(dedupe_orders(raw.orders))
-    lines = raw.order_items.join(keys, "order_id", "left_anti").select(
-        F.lit("raw_order_items").alias("source_table"),
-        "order_id",
-        F.lit("orphan_line").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.order_items.columns])).alias("row_json"),
-    )
-    rets = raw.returns.join(keys, "order_id", "left_anti").select(
-        F.lit("raw_returns").alias("source_table"),
-        "order_id",
-        F.lit("orphan_return").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.returns.columns])).alias("row_json"),
-    )
-    return dup.unionByName(lines).unionByName(rets)
+    repeats = raw.orders.withColumn("_copy", F.row_number().over(arrival)).where(F.col("_copy") > 1).drop("_copy")
+    keys = order_keys(raw.orders)
+    return {
+        "raw_orders": repeats.withColumn("reason", F.lit("duplicate_order")),
+        "raw_order_items": find_orphans(raw.order_items, keys, "order_id").withColumn("reason", F.lit("orphan_line")),
+        "raw_returns": find_orphans(raw.returns, keys, "order_id").withColumn("reason", F.lit("orphan_return")),
+    }
 
 
-def rejected_rows_summary(detail: DataFrame) -> DataFrame:
+def count_rejected(rejected: Mapping[str, DataFrame]) -> DataFrame:
     """Rejected-row counts per (source table, order, reason)."""
-    return detail.groupBy("source_table", "order_id", "reason").agg(
+    rows = [df.select(F.lit(source).alias("source_table"), "order_id", "reason") for source, df in rejected.items()]
+    return reduce(DataFrame.union, rows).groupBy("source_table", "order_id", "reason").agg(
         F.count(F.lit(1)).alias("rejected_rows")
     )

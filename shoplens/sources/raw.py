@@ -7,10 +7,12 @@ read (ANSI mode), and Parquet pushdown and pruning stay intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .files import read_options
+
 CUSTOMER_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
@@ -96,20 +98,30 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
 
 
+def _parsed(field: T.StructField) -> Column:
+    """The typed value of a text column; anything that is not exactly such a value is an error."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    good = value.isNotNull()
+    if isinstance(field.dataType, T.DecimalType):
+        # A cast alone would round surplus digits away.
+        good = good & (text.try_cast("decimal(38,15)") == value)
+    problem = F.concat(F.lit(f"column {field.name} cannot hold '"), text, F.lit("'"))
+    return F.when(text.isNull() | F.coalesce(good, F.lit(False)), value).otherwise(F.raise_error(problem)).alias(field.name)
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one headed UTF-8 CSV export as typed columns.
+    """Read one headed UTF-8 CSV export (a file, or a folder of them) as typed columns.
 
-    Empty fields become NULL; doubled quotes inside quoted fields are read
-    back as one quote, and quoted fields may span lines.
+    Columns are found by their header, in any order, and unknown ones are
+    ignored; a missing column or an unreadable value is an error. Empty fields
+    are NULL and quoted empty ones empty strings. Quoted fields may span
+    lines, so one file is one task: export large tables as several files.
     """
-    schema = RAW_SCHEMAS[name]
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", "UTF-8")
-        .schema(as_text)
+    table = (
+        read_options(spark.read)
+        # Files whose header differs from the first one's are refused, not misread.
+        .option("enforceSchema", "false")
         .csv(path)
     )
-    return cast_to_schema(df, schema)
+    return table.select(*[_parsed(f) for f in RAW_SCHEMAS[name].fields])
