@@ -21,7 +21,7 @@ from ..functions.numeric import safe_divide
 from ..functions.random import seeded_hash
 from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
-from .relational import left_join_default, score_buckets
+from .relational import score_buckets
 
 DEFAULT_CUTOFF = dt.date(2025, 2, 28)
 DEFAULT_END = dt.date(2025, 5, 31)
@@ -47,38 +47,31 @@ def _date(d: dt.date | str) -> Column:
     return F.lit(_as_date(d))
 
 
-def history_features(
-    fin: DataFrame,
-    cutoff: dt.date | str = DEFAULT_CUTOFF,
-    returns: DataFrame | None = None,
-    point_in_time: bool = False,
-) -> DataFrame:
-    """Per-customer features from completed orders on or before the cutoff.
+def _behaviour(fin: DataFrame, cutoff: dt.date | str, until: dt.date | str, returns: DataFrame | None) -> DataFrame:
+    """Features from completed orders up to the cutoff, and whether the customer bought again by ``until``.
 
-    By default an order's refund and return flag count even if the return
-    happened after the cutoff. With ``point_in_time=True`` (``returns``
-    required) only returns dated on or before the cutoff count; the others
-    contribute no refund and no return.
+    One pass over the orders; with ``returns``, only those dated on or before
+    the cutoff count.
     """
     c = _date(cutoff)
-    hist = fin.where(is_completed() & (F.col("order_date") <= c))
-    if point_in_time:
-        if returns is None:
-            raise ValueError("point-in-time features need the returns table")
-        hist = hist.join(returns.select("order_id", "return_date"), "order_id", "left")
+    done = fin.where(is_completed() & (F.col("order_date") <= _date(until)))
+    if returns is not None:
+        done = done.join(returns.select("order_id", "return_date"), "order_id", "left")
         known = F.coalesce(F.col("return_date") <= c, F.lit(False))
         refund = F.when(known, F.col("refund_amount")).otherwise(F.lit(0))
-        hist = hist.withColumn("returned", F.when(known, F.col("returned")).otherwise(F.lit(0))).withColumn(
+        done = done.withColumn("returned", F.when(known, F.col("returned")).otherwise(F.lit(0))).withColumn(
             "net_revenue", F.col("gross_revenue") + F.col("shipping_fee") - refund
         )
-    agg = hist.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("hist_orders"),
-        F.sum("net_revenue").alias("net"),
-        F.sum("discount_pct").alias("disc"),
-        F.sum("returned").alias("hist_returns"),
-        F.max("order_date").alias("last"),
+    before = F.col("order_date") <= c
+    agg = done.groupBy("customer_id").agg(
+        F.count_if(before).alias("hist_orders"),
+        F.sum(F.when(before, F.col("net_revenue"))).alias("net"),
+        F.sum(F.when(before, F.col("discount_pct"))).alias("disc"),
+        F.sum(F.when(before, F.col("returned"))).alias("hist_returns"),
+        F.max(F.when(before, F.col("order_date"))).alias("last"),
+        F.max(F.when(before, 0).otherwise(1)).alias("target"),
     )
-    return agg.select(
+    return agg.where(F.col("hist_orders") > 0).select(
         "customer_id",
         "hist_orders",
         F.col("net").cast("double").alias("hist_revenue"),
@@ -86,9 +79,28 @@ def history_features(
         safe_divide(F.col("disc"), F.col("hist_orders")).alias("avg_discount"),
         F.col("hist_returns").cast("bigint").alias("hist_returns"),
         F.datediff(c, F.col("last")).cast("int").alias("recency_days"),
+        "target",
     )
 
 
+def history_features(
+    fin: DataFrame,
+    cutoff: dt.date | str = DEFAULT_CUTOFF,
+    returns: DataFrame | None = None,
+    point_in_time: bool = False,
+) -> DataFrame:
+    """Per-customer features from completed orders on or before the cutoff.
+
+    By default an order's refund and return flag count even if the return
+    happened after the cutoff. With ``point_in_time=True`` (``returns``
+    required) only returns dated on or before the cutoff count; the others
+    contribute no refund and no return.
+    """
+    if point_in_time and returns is None:
+        raise ValueError("point-in-time features need the returns table")
+    return _behaviour(fin, cutoff, cutoff, returns if point_in_time else None).drop("target")
+
+
 def future_label(
     orders: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF, end: dt.date | str = DEFAULT_END
 ) -> DataFrame:
@@ -100,20 +112,17 @@ def future_label(
 def training_table(
     fin: DataFrame,
     customers: DataFrame,
-    orders: DataFrame,
     cutoff: dt.date | str = DEFAULT_CUTOFF,
     end: dt.date | str = DEFAULT_END,
     returns: DataFrame | None = None,
 ) -> DataFrame:
     """History features, customer attributes and the target, per customer with history.
 
-    With ``returns`` the features count only returns known at the cutoff.
+    The target is 1 for the customers of :func:`future_label`. With ``returns``
+    the features count only returns known at the cutoff.
     """
-    hist = customer_features(fin, customers, cutoff, returns)
-    joined = left_join_default(hist, future_label(orders, cutoff, end), "customer_id", {"target": 0})
-    return joined.select(
-        "customer_id", *NUMERIC_FEATURES, *CATEGORY_PREFIXES, F.col("target").cast("int").alias("target")
-    )
+    rows = _behaviour(fin, cutoff, end, returns).join(customers.select("customer_id", *CATEGORY_PREFIXES), "customer_id", "left")
+    return rows.select("customer_id", *NUMERIC_FEATURES, *CATEGORY_PREFIXES, "target")
 
 
 def customer_features(

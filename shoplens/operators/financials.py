@@ -5,10 +5,9 @@ no join can fan out, and every join below is on ``order_id`` between inputs
 that are already hash-partitioned on it: the plan shuffles lines, orders and
 returns once each.
 
-The product dimension joins through :func:`join_dimension`, which broadcasts
-it only when a row count proves it small; otherwise the join is a shuffle
-join and adaptive execution splits the hot products (one product sits on a
-tenth of all lines).
+The product dimension is broadcast while Spark finds it small; otherwise the
+join is a shuffle join and adaptive execution splits the hot products (one
+product sits on a tenth of all lines).
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from ..functions.numeric import month_key, safe_divide, utc_date
 from .features import CATEGORY_PREFIXES, NUMERIC_FEATURES
 from .financials import completed_orders, is_completed
 from .ordering import running_totals
+from .relational import left_join_default
 
 MONEY = "decimal(38,2)"
 
@@ -20,8 +21,11 @@ MONEY = "decimal(38,2)"
 DELIVERY_FIELDS = ["customer_id", "order_date", "device", "payment_method", "discount_pct", "shipping_fee", "status"]
 
 
-def _or_zero(name: str):
-    return F.coalesce(F.col(name), F.lit(0)).cast(MONEY)
+def _with_amounts(orders: DataFrame, rollup: DataFrame, returns: DataFrame, *return_columns: str) -> DataFrame:
+    """Orders with gross revenue and refund, 0 where they have no lines or no return."""
+    sold = left_join_default(orders, rollup.select("order_id", "gross_revenue"), "order_id", {"gross_revenue": 0})
+    back = returns.select("order_id", "refund_amount", *return_columns)
+    return left_join_default(sold, back, "order_id", {"refund_amount": 0})
 
 
 def revenue_restatement(first_deliveries: DataFrame, rollup: DataFrame, returns: DataFrame, session_tz: str) -> DataFrame:
@@ -31,16 +35,12 @@ def revenue_restatement(first_deliveries: DataFrame, rollup: DataFrame, returns:
     that arrived after the last day of their month are late; refunds count at
     month end if the order was known and the goods were back by then.
     """
-    done = (
-        completed_orders(first_deliveries)
-        .join(rollup.select("order_id", "gross_revenue"), "order_id", "left")
-        .join(returns.select("order_id", "return_date", "refund_amount"), "order_id", "left")
-    )
+    done = _with_amounts(completed_orders(first_deliveries), rollup, returns, "return_date")
     close = F.last_day("order_date")
     amounts = done.select(
         month_key(F.col("order_date")).alias("month"),
-        (_or_zero("gross_revenue") + F.col("shipping_fee")).alias("sales"),
-        _or_zero("refund_amount").alias("refund"),
+        (F.col("gross_revenue") + F.col("shipping_fee")).alias("sales"),
+        F.col("refund_amount").alias("refund"),
         F.coalesce(utc_date(F.col("ingested_at"), session_tz) <= close, F.lit(False)).alias("known"),
         F.coalesce(F.col("return_date") <= close, F.lit(False)).alias("back"),
     )
@@ -197,12 +197,10 @@ def redelivery_impact(deliveries: DataFrame, rollup: DataFrame, returns: DataFra
     changed = ends.select("order_id", "first", "last", *[c.alias(f) for f, c in differs.items()]).where(
         F.exists(F.array(*DELIVERY_FIELDS), lambda c: c)
     )
-    amounts = changed.join(rollup.select("order_id", "gross_revenue"), "order_id", "left").join(
-        returns.select("order_id", "refund_amount"), "order_id", "left"
-    )
+    amounts = _with_amounts(changed, rollup, returns)
 
     def net(delivery: str):
-        earned = _or_zero("gross_revenue") + F.col(f"{delivery}.shipping_fee") - _or_zero("refund_amount")
+        earned = F.col("gross_revenue") + F.col(f"{delivery}.shipping_fee") - F.col("refund_amount")
         return F.when(is_completed(f"{delivery}.status"), earned).otherwise(F.lit(0)).cast(MONEY)
 
     valued = amounts.select(*DELIVERY_FIELDS, net("first").alias("first_net"), net("last").alias("last_net"))

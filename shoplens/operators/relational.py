@@ -7,24 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when a count proves it at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """N:1 join of a fact to a dimension on ``key``.
 
-    The count is cheap for a scanned table (Parquet footers) and bounds what
-    every executor has to hold. Beyond the bound the frame is returned as is
-    and the join shuffles; adaptive execution still splits skewed keys.
+    Spark broadcasts the dimension if its size allows, and otherwise splits
+    the partitions of hot keys while the join runs.
     """
-    limited = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if limited <= max_rows else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """N:1 join of a fact to a dimension on ``key``, broadcasting a small dimension."""
-    return fact.join(broadcast_if_small(dim), key, how)
+    return fact.join(dim, key, how)
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:

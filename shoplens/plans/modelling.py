@@ -39,18 +39,23 @@ class PreparedData:
         return frame.where(F.col("split") == part)
 
 
-def prepare(
+def split_training_table(
     star: CleanStar,
     cutoff: dt.date | str = FE.DEFAULT_CUTOFF,
     end: dt.date | str = FE.DEFAULT_END,
     seed: int = 42,
     fraction: float = 0.8,
-) -> PreparedData:
-    """Training table, split, encoded features and scale factors."""
+) -> tuple[DataFrame, DataFrame]:
+    """The training table and the split of its customers, both stored."""
     checkpoint_base(star.orders.sparkSession)
     fin = order_financials(star.orders, star.order_items, star.products, star.returns)
-    training = FE.training_table(fin, star.customers, star.orders, cutoff, end).checkpoint(eager=True)
-    split = FE.holdout_split(training, fraction=fraction, seed=seed).checkpoint(eager=True)
+    training = FE.training_table(fin, star.customers, cutoff, end).checkpoint(eager=True)
+    return training, FE.holdout_split(training, fraction=fraction, seed=seed).checkpoint(eager=True)
+
+
+def prepare(star: CleanStar, **options) -> PreparedData:
+    """Training table, split, encoded features and scale factors; options as for the split."""
+    training, split = split_training_table(star, **options)
     encoded, names = FE.encoded_table(training, split)
     encoded = encoded.checkpoint(eager=True)
     scales = FE.population_std(encoded, len(names))
@@ -89,9 +94,9 @@ def backtest(star: CleanStar, periods: list[tuple[str, str, str]] = BACKTEST_PER
     fin = order_financials(star.orders, star.order_items, star.products, star.returns).checkpoint(eager=True)
     predictions, metrics = [], []
     for cutoff, scoring, end in periods:
-        train = FE.training_table(fin, star.customers, fin, cutoff, scoring, star.returns)
-        data = prepare_periods(train, FE.training_table(fin, star.customers, fin, scoring, end, star.returns))
-        found = baseline_scores(data).unionByName(logistic_scores(data)[0]).unionByName(forest_scores(data))
+        train = FE.training_table(fin, star.customers, cutoff, scoring, star.returns)
+        data = prepare_periods(train, FE.training_table(fin, star.customers, scoring, end, star.returns))
+        found = baseline_scores(data.encoded).unionByName(logistic_scores(data)[0]).unionByName(forest_scores(data))
         found = found.withColumn("scoring_date", F.lit(scoring).cast("date")).checkpoint(eager=True)
         sizes = found.groupBy("scoring_date", "model").agg(
             F.count(F.lit(1)).alias("customers"), F.avg("actual").alias("positive_rate")
@@ -111,7 +116,7 @@ def score_customers(
     """
     checkpoint_base(star.orders.sparkSession)
     fin = order_financials(star.orders, star.order_items, star.products, star.returns).checkpoint(eager=True)
-    train = FE.training_table(fin, star.customers, fin, cutoff, today, star.returns)
+    train = FE.training_table(fin, star.customers, cutoff, today, star.returns)
     now = FE.customer_features(fin, star.customers, today, star.returns).withColumn("target", F.lit(None).cast("int"))
     data = prepare_periods(train, now)
     scores, _ = logistic_scores(data)
@@ -151,9 +156,9 @@ def forest_scores(data: PreparedData) -> DataFrame:
     return MD.score(model, data.encoded.where(F.col("split") == "test"), "random_forest")
 
 
-def baseline_scores(data: PreparedData) -> DataFrame:
-    enc = data.encoded
-    return MD.prevalence_baseline(enc.where(F.col("split") == "train"), enc.where(F.col("split") == "test"))
+def baseline_scores(rows: DataFrame) -> DataFrame:
+    """Baseline scores of the 'test' rows; needs customer_id, split and target only."""
+    return MD.prevalence_baseline(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"))
 
 
 def train_repeat_models(star: CleanStar, **kwargs) -> ModellingResult:
@@ -161,7 +166,7 @@ def train_repeat_models(star: CleanStar, **kwargs) -> ModellingResult:
     data = prepare(star, **kwargs)
     logistic, fit = logistic_scores(data)
     predictions = (
-        baseline_scores(data).unionByName(logistic).unionByName(forest_scores(data)).checkpoint(eager=True)
+        baseline_scores(data.encoded).unionByName(logistic).unionByName(forest_scores(data)).checkpoint(eager=True)
     )
     metrics = EV.model_metrics(predictions).checkpoint(eager=True)
     best = EV.best_model(metrics)

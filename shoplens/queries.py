@@ -303,8 +303,7 @@ def check_nonnegative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _training(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    fin = _fin_from_raw(raw)
-    return FE.training_table(fin, C.clean_customers(raw.customers), C.dedupe_orders(raw.orders))
+    return FE.training_table(_fin_from_raw(raw), C.clean_customers(raw.customers))
 
 
 def history_features(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -345,8 +344,8 @@ def scale_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Class-balancing weights of the training rows."""
-    data = ML.prepare(_star(spark, raw_dir))
-    train = data.training.join(data.split.where(F.col("split") == "train"), "customer_id")
+    training, split = ML.split_training_table(_star(spark, raw_dir))
+    train = training.join(split.where(F.col("split") == "train"), "customer_id")
     return FE.balanced_weights(train.select("customer_id", "target")).select(
         "customer_id", F.col("target").cast("int").alias("target"), "weight"
     )
@@ -354,7 +353,8 @@ def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def prevalence_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Holdout scores equal to the training positive rate."""
-    return ML.baseline_scores(ML.prepare(_star(spark, raw_dir)))
+    training, split = ML.split_training_table(_star(spark, raw_dir))
+    return ML.baseline_scores(training.join(split, "customer_id"))
 
 
 def fit_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:

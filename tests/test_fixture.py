@@ -181,7 +181,7 @@ def test_bi_month_slice_counts_repeats_within_month(fin):
 
 
 def test_history_features_and_target(star, fin):
-    table = {r["customer_id"]: r for r in FE.training_table(fin, star.customers, star.orders).collect()}
+    table = {r["customer_id"]: r for r in FE.training_table(fin, star.customers).collect()}
     assert set(table) == {"C1", "C3"}
     c1 = table["C1"]
     assert (c1["hist_orders"], c1["hist_revenue"], c1["hist_aov"], c1["hist_returns"], c1["recency_days"]) == (

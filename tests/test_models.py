@@ -11,7 +11,7 @@ from shoplens.operators import evaluation as EV
 from shoplens.operators import features as FE
 from shoplens.operators import models as MD
 from shoplens.operators.clean import RawTables, clean_star
-from shoplens.plans.modelling import train_repeat_models
+from shoplens.plans.modelling import backtest, score_customers, train_repeat_models
 
 from .conftest import data_dir
 
@@ -138,3 +138,22 @@ def test_rare_levels_can_be_dropped(spark):
     _, kept = FE.encoded_table(table, split, min_level_count=2)
     assert "channel=email?id=4" in all_names and "channel=email?id=4" not in kept
     assert "channel=email" in kept
+
+
+def test_current_customers_are_ranked_in_ten_groups(spark):
+    star = clean_star(RawTables.read(spark, data_dir("sf0.001")))
+    scores = score_customers(star).toPandas().sort_values(["probability", "customer_id"], ascending=[False, True])
+    buyers = star.orders.where("status = 'completed' AND order_date <= DATE'2025-06-30'").select("customer_id").distinct()
+    assert sorted(scores.customer_id) == sorted(r[0] for r in buyers.collect())
+    assert scores.decile.is_monotonic_increasing and set(scores.decile) == set(range(1, 11))
+    assert scores.groupby("decile").size().max() - scores.groupby("decile").size().min() <= 1
+
+
+def test_backtest_scores_the_next_period(spark):
+    star = clean_star(RawTables.read(spark, data_dir("sf0.001")))
+    predictions, metrics = backtest(star, [("2024-11-30", "2025-02-28", "2025-05-31")])
+    found = {r["model"]: r for r in metrics.collect()}
+    assert set(found) == {"prevalence_baseline", "logistic", "random_forest"}
+    base = found["prevalence_baseline"]
+    assert base["roc_auc"] == 0.5 and abs(base["avg_precision"] - base["positive_rate"]) < 1e-9 and base["f1"] == 0
+    assert predictions.count() == 3 * base["customers"]
