@@ -3,8 +3,11 @@
 Documents become sets of word shingles with a minwise signature. Independent
 trees branch the documents by selected signature tokens until a node is small;
 small nodes are compared exhaustively on signatures, and every group found that
-way is confirmed on the full shingle sets. Documents with equal sets are joined
-beforehand, so that thousands of copies cost one row.
+way is confirmed on the full shingle sets. Nodes that no branching makes small
+are compared in parts first; then their most central documents are compared with
+every document like them, and whatever is still apart in a node pair by pair.
+Documents with equal sets are joined beforehand, so that thousands of copies
+cost one row.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ TASK_LEVELS = 8
 #: Dense nodes are compared in parts of this size, each with the node's most central documents.
 DENSE_PART = 1_000
 CENTRAL = 24
+#: Documents compared at once with one central document, and documents on either side of an exhaustive comparison.
+BLOCK = 400
+#: Bytes of the signature that a document must share in one place to be compared with a central document.
+BAND = 4
 #: Signature agreement below which two sets cannot, but for one pair in ten thousand, reach a similarity of 0.8.
 LEAST_AGREEMENT = 38
 
@@ -174,7 +181,11 @@ def merge_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _similar_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of documents with agreeing signatures among those that share a node."""
+    """Groups of documents with agreeing signatures among those that share a node.
+
+    The members of dense nodes come as well, with their place in the order of
+    centrality; rows of groups have no place.
+    """
     for table in _runs(batches):
         ids = table.column("doc_id").to_numpy()
         signature = _packed(table.column("signature").combine_chunks())
@@ -192,19 +203,31 @@ def _similar_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 node, taken = _children(node, signature[rows], wide=level < 2)
                 rows = rows[taken]
         else:
-            for members in np.split(rows, np.flatnonzero(node[1:] != node[:-1]) + 1):
-                yield from _grouped(*_dense_parts(members, ids, signature), ids, signature)
-
-
-def _dense_parts(members: np.ndarray, ids: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split the members of a dense node into parts that all hold its most central documents."""
-    members = members[np.argsort(mix(ids[members].astype(np.uint64) ^ members[:1].astype(np.uint64)))]
-    sample = signature[members[:256]]
-    agreement = np.array([(sample == x).sum() for x in sample])
-    central = members[:256][np.argsort(-agreement, kind="stable")[:CENTRAL]]
-    rest = np.setdiff1d(members, central, assume_unique=True)
-    rest = rest[np.argsort(mix(ids[rest].astype(np.uint64) ^ members[:1].astype(np.uint64)))]
-    parts = [np.concatenate([central, rest[i : i + DENSE_PART]]) for i in range(0, len(rest), DENSE_PART)] or [central]
+            begins = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+            for name, members in zip(node[begins], np.split(rows, begins[1:]), strict=True):
+                members = _by_centrality(members, ids, signature)
+                cluster = np.full(len(members), name).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cluster), pa.array(ids[members]), pa.array(np.arange(len(members), dtype=np.int32))], names=["cluster", "doc_id", "place"]
+                )
+                yield from _grouped(*_dense_parts(members, ids, name), ids, signature)
+
+
+def _by_centrality(members: np.ndarray, ids: np.ndarray, signature: np.ndarray) -> np.ndarray:
+    """Members in order of agreement with the most frequent token at every place of the signature.
+
+    Copies with edits of their own agree less with it than the text they were made from.
+    """
+    own = signature[members]
+    usual = np.array([np.bincount(column, minlength=256).argmax() for column in own.T], np.uint8)
+    return members[np.lexsort([ids[members], -(own == usual).sum(1)])]
+
+
+def _dense_parts(members: np.ndarray, ids: np.ndarray, name: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Split the members of a dense node, most central first, into parts that all hold the most central ones."""
+    central, rest = members[:CENTRAL], members[CENTRAL:]
+    rest = rest[np.argsort(mix(ids[rest].astype(np.uint64) ^ name), kind="stable")]
+    parts = [np.concatenate([central, rest[i : i + DENSE_PART]]) for i in range(0, len(rest), DENSE_PART)]
     return np.repeat(np.arange(len(parts), dtype=np.uint64), [len(x) for x in parts]), np.concatenate(parts)
 
 
@@ -218,7 +241,9 @@ def _grouped(node: np.ndarray, rows: np.ndarray, ids: np.ndarray, signature: np.
     found = pd.DataFrame({"group": label[linked], "doc_id": ids[rows[linked]]}).drop_duplicates()
     found["key"] = mix(found.doc_id.to_numpy().astype(np.uint64))
     key = found.groupby("group")["key"].transform("sum").to_numpy().astype(np.uint64)
-    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(found.doc_id.to_numpy())], names=["cluster", "doc_id"])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(key.view(np.int64)), pa.array(found.doc_id.to_numpy()), pa.nulls(len(found), pa.int32())], names=["cluster", "doc_id", "place"]
+    )
 
 
 def candidate_groups(signatures: DataFrame) -> DataFrame:
@@ -226,10 +251,13 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
 
     ``signatures`` has one row per distinct set. Groups hold at most
     DENSE_PART + CENTRAL documents; equal groups of different trees are one.
+    Rows with a ``place`` are no group but the members of a dense node, 0 being
+    the most central; where a node was too large for one task, each of its
+    parts has an order, and the whole node comes again with place -1.
     """
     kind = "node long, doc_id long, signature binary"
     nodes = signatures.mapInArrow(_branched(2, from_root=True), kind)
-    ready = []
+    ready, whole = [], None
     for _ in range(6):
         crowded = nodes.groupBy("node").count().where(F.col("count") > TASK_NODE)
         if crowded.isEmpty():
@@ -237,13 +265,84 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
         ready.append(nodes.join(crowded, "node", "left_anti"))
         nodes = nodes.join(crowded, "node", "left_semi").mapInArrow(_branched(2, from_root=False), kind).checkpoint()
     else:
+        whole = nodes.select(F.col("node").alias("cluster"), "doc_id", F.lit(-1).alias("place"))
         parts = F.ceil(F.col("count") / TASK_NODE)
         nodes = nodes.join(nodes.groupBy("node").count(), "node").select(
             F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), parts)).alias("node"), "doc_id", "signature"
         )
     for part in ready:
         nodes = nodes.union(part)
-    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_similar_groups, "cluster long, doc_id long").distinct()
+    found = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_similar_groups, "cluster long, doc_id long, place int")
+    return (found if whole is None else found.union(whole)).distinct()
+
+
+def _with_components(ids: DataFrame, components: DataFrame) -> DataFrame:
+    """``ids`` with the component of every doc_id, which is itself where nothing is linked."""
+    found = ids.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _around_centres(centres: DataFrame, signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups of a central document and up to about BLOCK documents like it that are not linked to it yet."""
+    bands = F.posexplode(F.array(*[F.substring("signature", 1 + i, BAND) for i in range(0, TOKENS, BAND)])).alias("band", "tokens")
+    known = _with_components(signatures, components)
+    centre = known.join(centres, "doc_id", "left_semi").select(F.col("doc_id").alias("centre"), F.col("component").alias("own"), bands)
+    near = known.select("doc_id", "component", bands).join(F.broadcast(centre), ["band", "tokens"]).where("component <> own").select("centre", "doc_id").distinct()
+    near = near.checkpoint()
+    parts = near.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    dealt = near.join(parts, "centre").select("centre", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id")
+    each = parts.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("centre").alias("doc_id"))
+    return dealt.union(each).select(F.xxhash64("centre", "part").alias("cluster"), "doc_id")
+
+
+def _still_apart(dense: DataFrame, signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups of similar documents among all pairs that share a dense node but no component.
+
+    Members outside the largest component of their node are compared with all
+    members, block by block.
+    """
+    members = _with_components(dense.select("cluster", "doc_id").distinct(), components)
+    sizes = members.groupBy("cluster", "component").count()
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.sum("count").alias("n"), F.max("count").alias("linked"))
+    largest = largest.where("linked < n").select(
+        "cluster", "main", F.ceil(F.col("n") / BLOCK).alias("all_blocks"), F.ceil((F.col("n") - F.col("linked")) / BLOCK).alias("apart_blocks")
+    )
+    members = members.join(largest, "cluster").join(signatures, "doc_id")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    apart = members.where("component <> main").select("cluster", own("apart_blocks").alias("i"), every("all_blocks").alias("j"), "doc_id", "signature")
+    others = members.select("cluster", every("apart_blocks").alias("i"), own("all_blocks").alias("j"), "doc_id", "signature")
+    blocks = apart.union(others).select(F.xxhash64("cluster", "i", "j").alias("node"), "doc_id", "signature").distinct()
+    return blocks.repartition("node").sortWithinPartitions("node").mapInArrow(_similar_in_blocks, "cluster long, doc_id long, place int").drop("place").distinct()
+
+
+def _similar_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of documents with agreeing signatures in every node, whatever its size."""
+    for table in _runs(batches):
+        ids = table.column("doc_id").to_numpy()
+        yield from _grouped(table.column("node").to_numpy(), np.arange(len(ids)), ids, _packed(table.column("signature").combine_chunks()))
+
+
+def dense_links(dense: DataFrame, links: DataFrame, signatures: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``links`` and those that comparing dense nodes in parts has missed.
+
+    The most central documents of all dense nodes are compared with every
+    document like them, then the next ones, until that joins nothing more.
+    Then all pairs of a node that are not in one component are compared.
+    """
+    if dense.isEmpty():
+        return links
+    links = links.checkpoint()
+    components = connected_components(links)
+    joined = components.count()
+    for place in range(CENTRAL):
+        around = _around_centres(dense.where(F.col("place") == place).select("doc_id"), signatures, components)
+        links = links.union(confirmed_links(around, docs, shingle_words, percent)).checkpoint()
+        components = connected_components(links)
+        before, joined = joined, components.count()
+        if joined == before:
+            break
+    return links.union(confirmed_links(_still_apart(dense, signatures, components), docs, shingle_words, percent))
 
 
 def confirmed_links(groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -304,15 +403,18 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     known = signatures.where("n_shingles > 0 and doc_id is not null")
     distinct_sets = known.groupBy("set_sum", "set_mix").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     distinct_sets = distinct_sets.checkpoint()
-    groups = candidate_groups(distinct_sets.select(F.col("first_id").alias("doc_id"), "signature"))
-    components = connected_components(confirmed_links(groups, docs, shingle_words, percent))
+    sets = distinct_sets.select(F.col("first_id").alias("doc_id"), "signature")
+    found = candidate_groups(sets).checkpoint()
+    links = confirmed_links(found.where("place is null").drop("place"), docs, shingle_words, percent)
+    links = dense_links(found.where("place is not null"), links, sets, docs, shingle_words, percent)
+    components = connected_components(links)
     labels = distinct_sets.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set_sum", "set_mix", F.coalesce("component", "first_id").alias("set_component")
     )
-    found = known.select("doc_id", "n_shingles", "set_sum", "set_mix").join(labels, ["set_sum", "set_mix"])
+    labelled = known.select("doc_id", "n_shingles", "set_sum", "set_mix").join(labels, ["set_sum", "set_mix"])
     rest = signatures.where("n_shingles = 0 or doc_id is null")
     return (
-        found.select("doc_id", "n_shingles", F.col("set_component").alias("component_id"))
+        labelled.select("doc_id", "n_shingles", F.col("set_component").alias("component_id"))
         .union(rest.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

@@ -54,6 +54,20 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_near_duplicates_of_a_text_with_thousands_of_edited_copies(spark):
+    # Every copy is linked to the original (0.83) and hardly any to another copy (0.71).
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(201)]
+    texts = [" ".join(base)]
+    for i in range(20_000):
+        copy = list(base)
+        for place in rng.sample(range(1, 200, 2), 9):
+            copy[place] = f"new{i}x{place}"
+        texts.append(" ".join(copy))
+    found = near_duplicates.near_duplicate_components(_docs(spark, texts), shingle_words=2)
+    assert found.where("component_id <> 0").count() == 0
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = _docs(spark, ["x"]).where("false")
     assert near_duplicates.near_duplicate_components(empty).count() == 0
