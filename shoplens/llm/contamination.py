@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, units after them and names within a
 sentence become typed placeholders. Windows of template words are hashed and
-joined; a document that holds most windows of an item is a leak if one item
-value always stands for one document value. DataFrame functions only.
+joined; a document that holds most windows of an item is a leak if, in one place
+or over the whole text, one item value always stands for one document value, or
+if most windows are word for word the same. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ WINDOW_WORDS = 5
 LEAST_PERCENT = 80
 #: Benchmarks with up to this many windows are copied to every executor; beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 2_000_000
+#: Words by which the parts of one copy may be moved against the item.
+DRIFT = 16
 
 NUMBER, UNIT, NAME = "\u0001n", "\u0001u", "\u0001p"
 UNITS = ["%", "€", "£", "°C", "°F", "cm", "km", "mm", "kg", "mg", "ml", "miles", "meters", "metres", "feet", "inches", "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "seconds", "minutes", "hours", "days", "weeks", "months", "years"]
@@ -28,7 +31,7 @@ def template(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str, size: int, whole: bool) -> DataFrame:
-    """Rows (key, window, slots) for every run of ``size`` template words.
+    """Rows (key, place, window, slots) for every run of ``size`` template words.
 
     ``slots`` holds the original words of windows with placeholders. With
     ``whole``, only texts of exactly ``size`` words count.
@@ -44,6 +47,7 @@ def _windows(texts: DataFrame, key: str, size: int, whole: bool) -> DataFrame:
         run = F.slice("words", place, size)
         marked = F.exists(run, lambda w: w.contains("\u0001"))
         return F.struct(
+            place.alias("place"),
             F.xxhash64(run).alias("window"),
             F.when(F.col("given").isNotNull() & marked, F.slice("given", place, size)).alias("slots"),
         )
@@ -72,21 +76,33 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     found = None
     for size in lengths:
         sought = _windows(items, "item_id", size, whole=size < window_words)
-        sought = sought.groupBy("item_id", "window").agg(F.first("slots").alias("item_slots"))
-        totals = sought.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+        sought = sought.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+        totals = sought.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
         small = sought.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
         hits = _windows(texts, "doc_id", size, whole=size < window_words).join(F.broadcast(sought) if small else sought, "window")
-        per_window = hits.groupBy("doc_id", "item_id", "window").agg(F.first(F.struct("slots", "item_slots"), ignorenulls=True).alias("pair"))
-        counts = per_window.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found"), F.collect_list("pair").alias("pairs"))
+        differs = F.coalesce(F.lower(F.array_join("slots", " ")) != F.lower(F.array_join("item_slots", " ")), F.lit(False))
+        per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "window")
+        per_window = per_window.agg(F.min(F.struct(differs.alias("differs"), "slots", "item_slots")).alias("pair"))
+        counts = per_window.groupBy("doc_id", "item_id", "run").agg(
+            F.count("*").alias("n_found"), F.count_if(~F.col("pair.differs")).alias("n_equal"), F.collect_list("pair").alias("pairs")
+        )
         whole = counts.join(totals, "item_id").where(F.col("n_found") * 100 >= F.col("n_windows") * least_percent)
+        whole = whole.withColumn("verbatim", F.col("n_equal") * 100 >= F.col("n_windows") * least_percent)
         found = whole if found is None else found.union(whole.select(found.columns))
     if found is None:
         return texts.select("doc_id", F.col("doc_id").alias("item_id"), F.lit(0).cast("long").alias("n_windows"), F.lit(0).cast("long").alias("n_found"), F.lit(False).alias("changed")).where("false")
     return _consistent(found)
 
 
+def _runs() -> Column:
+    """The runs of windows that a hit belongs to: one copy without and with moved words, and the whole document."""
+    moved = F.col("place") - F.col("item_place")
+    near = [F.floor((moved + shift) / (2 * DRIFT)) for shift in (0, DRIFT)]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), x.cast("long").alias("at")) for i, x in enumerate([moved, *near, F.lit(0)])])
+
+
 def _consistent(found: DataFrame) -> DataFrame:
-    """Keep the matches in which equal item values stand for equal document values."""
+    """Keep the items with a verbatim run, or one in which equal item values stand for equal document values."""
     values = F.flatten(
         F.transform(
             F.filter("pairs", lambda p: p["slots"].isNotNull() & p["item_slots"].isNotNull()),
@@ -96,9 +112,10 @@ def _consistent(found: DataFrame) -> DataFrame:
     named = F.array_distinct(F.transform(values, lambda v: F.struct(F.lower(v["sought"]).alias("sought"), F.lower(v["written"]).alias("written"))))
     matched = found.withColumn("values", named)
     consistent = F.size("values") <= F.size(F.array_distinct(F.transform("values", lambda v: v["sought"])))
-    return matched.where(consistent).select(
-        "doc_id", "item_id", "n_windows", "n_found", F.exists("values", lambda v: v["sought"] != v["written"]).alias("changed")
-    )
+    changed = ~F.col("verbatim") & F.exists("values", lambda v: v["sought"] != v["written"])
+    judged = matched.select("doc_id", "item_id", "n_windows", "n_found", F.when(F.col("verbatim") | consistent, changed).alias("changed"))
+    judged = judged.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("n_found").alias("n_found"), F.min("changed").alias("changed"))
+    return judged.where("changed is not null")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -193,6 +193,15 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert contamination.leaked_items(_docs(spark, docs), bench.where("false")).count() == 0
 
 
+def test_leaks_are_found_beside_variants_of_the_same_question(spark):
+    item = "On Monday she bought 5 apples at the market and then she gave 5 apples away to a friend."
+    variant = "Earlier she bought 7 apples at the market and then she gave 9 apples away"
+    docs = [f"{variant}. {item}", f"{variant}. {item.replace('5', '8')} {variant}", variant]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: r["changed"] for r in contamination.leaked_items(_docs(spark, docs), bench).collect()}
+    assert found == {0: False, 1: True}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
