@@ -1,7 +1,9 @@
 """Find benchmark questions in documents, also where their numbers or names were changed.
 
-Texts are turned into templates: numbers, units after them and names within a
-sentence become typed placeholders. Windows of template words are hashed and
+Texts are turned into templates: numbers, units after them and names become typed
+placeholders. As a name that begins a sentence looks like any other word there,
+templates are made with and without these words. Windows of template words, and
+of the plain words in lower case, are hashed and
 joined; a document that holds most windows of an item is a leak if, in one place
 or over the whole text, one item value always stands for one document value, or
 if most windows are word for word the same. DataFrame functions only.
@@ -24,36 +26,47 @@ UNITS = ["%", "€", "£", "°C", "°F", "cm", "km", "mm", "kg", "mg", "ml", "mi
 
 
 def template(text: Column) -> Column:
-    """The text in lower case with placeholders; every word stays one word."""
+    """The text with placeholders; every word stays one word, in its own case."""
     named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
     counted = F.regexp_replace(named, r"[$€£]?\d+(?:[.,:/]\d+)*", NUMBER)
-    return F.lower(F.regexp_replace(counted, f"(?<={NUMBER}) ?(?<=[ n])(?:{'|'.join(UNITS)})(?![\\p{{L}}])", f" {UNIT}"))
+    return F.regexp_replace(counted, f"(?<={NUMBER}) ?(?<=[ n])(?:{'|'.join(UNITS)})(?![\\p{{L}}])", f" {UNIT}")
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\x0B\f\r]+", " ")), " ")
 
 
 def _windows(texts: DataFrame, key: str, size: int, whole: bool) -> DataFrame:
-    """Rows (key, place, window, slots) for every run of ``size`` template words.
+    """Rows (key, place, name, slots, level, window) for every run of ``size`` words.
 
-    ``slots`` holds the original words of windows with placeholders. With
-    ``whole``, only texts of exactly ``size`` words count.
+    ``window`` is the hash of the plain words (level 0), of the template (1) or
+    of the template in which every capitalised word is a name (2); equal ones
+    come once. ``name`` is the hash of the template, and ``slots`` holds the
+    plain words of windows with placeholders. With ``whole``, only texts of
+    exactly ``size`` words count.
     """
+    texts = texts.select(key, "text", template("text").alias("template"))
     words = texts.select(
         key,
-        F.split(F.trim(F.regexp_replace(template("text"), r"[ \t\n\x0B\f\r]+", " ")), " ").alias("words"),
-        F.when(F.col("text").rlike(r"\d|[\p{Ll},;] \p{Lu}\p{Ll}"), F.split(F.trim(F.regexp_replace(_spaced("text"), r"[ \t\n\x0B\f\r]+", " ")), " ")).alias("given"),
+        _words(F.col("template")).alias("words"),
+        _words(F.regexp_replace("template", r"(?<!\p{L})\p{Lu}\p{Ll}+", NAME)).alias("loose"),
+        _words(_spaced("text")).alias("given"),
     )
     fits = F.size("words") == size if whole else F.size("words") >= size
 
     def window(place: Column) -> Column:
-        run = F.slice("words", place, size)
-        marked = F.exists(run, lambda w: w.contains("\u0001"))
-        return F.struct(
-            place.alias("place"),
-            F.xxhash64(run).alias("window"),
-            F.when(F.col("given").isNotNull() & marked, F.slice("given", place, size)).alias("slots"),
-        )
+        plain, typed, loose = (F.xxhash64(F.slice(x, place, size)) for x in ("given", "words", "loose"))
+        return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"))
 
     found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), window))
-    return words.select(key, F.explode(found).alias("found")).select(key, "found.*")
+    found = words.select(key, "given", F.explode(found).alias("found")).select(key, "given", "found.*")
+    hashed = lambda level, name: F.struct(F.lit(level).alias("level"), F.col(name).alias("window"))
+    forms = F.when((F.col("plain") == F.col("name")) & (F.col("name") == F.col("loose")), F.array(hashed(0, "plain")))
+    forms = forms.when(F.col("plain") == F.col("name"), F.array(hashed(0, "plain"), hashed(2, "loose")))
+    forms = forms.when(F.col("name") == F.col("loose"), F.array(hashed(0, "plain"), hashed(1, "name")))
+    forms = forms.otherwise(F.array(hashed(0, "plain"), hashed(1, "name"), hashed(2, "loose")))
+    slots = F.slice("given", F.col("place"), size).alias("slots")
+    return found.select(key, "place", "name", slots, F.explode(forms).alias("form")).select(key, "place", "name", "slots", "form.*")
 
 
 def _spaced(text: str) -> Column:
@@ -71,17 +84,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and trim(text) <> ''")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    words = F.size(F.split(F.trim(F.regexp_replace(template("text"), r"[ \t\n\x0B\f\r]+", " ")), " "))
+    words = F.size(_words(template("text")))
     lengths = sorted(row[0] for row in items.select(F.least(words, F.lit(window_words))).distinct().collect())
     found = None
     for size in lengths:
         sought = _windows(items, "item_id", size, whole=size < window_words)
-        sought = sought.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-        totals = sought.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+        sought = sought.select("item_id", "window", F.col("name").alias("item_window"), F.col("level").alias("item_level"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+        totals = sought.groupBy("item_id").agg(F.countDistinct("item_window").alias("n_windows"))
         small = sought.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
         hits = _windows(texts, "doc_id", size, whole=size < window_words).join(F.broadcast(sought) if small else sought, "window")
         differs = F.coalesce(F.lower(F.array_join("slots", " ")) != F.lower(F.array_join("item_slots", " ")), F.lit(False))
-        per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "window")
+        per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "item_window")
         per_window = per_window.agg(F.min(F.struct(differs.alias("differs"), "slots", "item_slots")).alias("pair"))
         counts = per_window.groupBy("doc_id", "item_id", "run").agg(
             F.count("*").alias("n_found"), F.count_if(~F.col("pair.differs")).alias("n_equal"), F.collect_list("pair").alias("pairs")
@@ -95,10 +108,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
 
 
 def _runs() -> Column:
-    """The runs of windows that a hit belongs to: one copy without and with moved words, and the whole document."""
+    """The runs of windows that a hit belongs to: one copy without and with moved words, and the whole document.
+
+    Each counts once without the windows that match only if every capitalised word is a name.
+    """
     moved = F.col("place") - F.col("item_place")
     near = [F.floor((moved + shift) / (2 * DRIFT)) for shift in (0, DRIFT)]
-    return F.array(*[F.struct(F.lit(i).alias("kind"), x.cast("long").alias("at")) for i, x in enumerate([moved, *near, F.lit(0)])])
+    run = lambda loose: F.array(
+        *[F.struct(F.lit(loose).alias("loose"), F.lit(i).alias("kind"), x.cast("long").alias("at")) for i, x in enumerate([moved, *near, F.lit(0)])]
+    )
+    return F.when(F.greatest("level", "item_level") < 2, F.concat(run(False), run(True))).otherwise(run(True))
 
 
 def _consistent(found: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     docs = [item, f"before it {item.upper()}", item.replace("5", "7").replace("12 km", "13km").replace("Anna", "Eve"), item.replace("gives 5", "gives 6"), "Bob has apples", None, ""]
     bench = spark.createDataFrame([(1, item), (2, "two words"), (3, None), (4, " ")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["changed"] for r in contamination.leaked_items(_docs(spark, docs), bench).collect()}
-    assert found.keys() >= {(0, 1), (2, 1)} and found[2, 1] and not found[0, 1]
+    assert found.keys() >= {(0, 1), (1, 1), (2, 1)} and found[2, 1] and not found[0, 1] and not found[1, 1]
     assert not {3, 4, 5, 6} & {doc for doc, _ in found}
     assert contamination.leaked_items(_docs(spark, docs), bench.where("false")).count() == 0
 
@@ -202,6 +202,14 @@ def test_leaks_are_found_beside_variants_of_the_same_question(spark):
     assert found == {0: False, 1: True}
 
 
+def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to his sister. Tom eats one. How many are left?"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = [item.replace("Tom", "Eve"), item.lower(), item.replace("Tom gives", "Eve gives").replace("Tom eats", "Ann eats")]
+    found = {r["doc_id"]: r["changed"] for r in contamination.leaked_items(_docs(spark, docs), bench).collect()}
+    assert found == {0: True, 1: False}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
