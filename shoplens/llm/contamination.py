@@ -20,6 +20,8 @@ LEAST_PERCENT = 80
 BROADCAST_WINDOWS = 2_000_000
 #: Words by which the parts of one copy may be moved against the item.
 DRIFT = 16
+#: Letters of scripts that are written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 NUMBER, UNIT, NAME = "\u0001n", "\u0001u", "\u0001p"
 UNITS = ["%", "€", "£", "°C", "°F", "cm", "km", "mm", "kg", "mg", "ml", "miles", "meters", "metres", "feet", "inches", "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "seconds", "minutes", "hours", "days", "weeks", "months", "years"]
@@ -32,18 +34,24 @@ def template(text: Column) -> Column:
     return F.regexp_replace(counted, f"(?<={NUMBER}) ?(?<=[ n])(?:{'|'.join(UNITS)})(?![\\p{{L}}])", f" {UNIT}")
 
 
+def _cut(text: str) -> Column:
+    """The text with every letter of a script without spaces as a word of its own."""
+    return F.regexp_replace(F.col(text).cast("string"), UNSPACED, " $0 ").alias(text)
+
+
 def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\x0B\f\r]+", " ")), " ")
 
 
-def _windows(texts: DataFrame, key: str, size: int, whole: bool) -> DataFrame:
+def _windows(texts: DataFrame, key: str, size: int, short: bool) -> DataFrame:
     """Rows (key, place, name, slots, level, window) for every run of ``size`` words.
 
     ``window`` is the hash of the plain words (level 0), of the template (1) or
     of the template in which every capitalised word is a name (2); equal ones
     come once. ``name`` is the hash of the template, and ``slots`` holds the
-    plain words of windows with placeholders. With ``whole``, only texts of
-    exactly ``size`` words count.
+    plain words of windows with placeholders. With ``short``, templates count
+    only in texts of exactly ``size`` words, as a few words with placeholders
+    say too little; plain words count everywhere.
     """
     texts = texts.select(key, "text", template("text").alias("template"))
     words = texts.select(
@@ -52,16 +60,18 @@ def _windows(texts: DataFrame, key: str, size: int, whole: bool) -> DataFrame:
         _words(F.regexp_replace("template", r"(?<!\p{L})\p{Lu}\p{Ll}+", NAME)).alias("loose"),
         _words(_spaced("text")).alias("given"),
     )
-    fits = F.size("words") == size if whole else F.size("words") >= size
+    fits = F.size("words") >= size
 
     def window(place: Column) -> Column:
         plain, typed, loose = (F.xxhash64(F.slice(x, place, size)) for x in ("given", "words", "loose"))
         return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"))
 
     found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), window))
-    found = words.select(key, "given", F.explode(found).alias("found")).select(key, "given", "found.*")
+    alone = F.lit(not short) | (F.size("words") == size)
+    found = words.select(key, "given", alone.alias("alone"), F.explode(found).alias("found")).select(key, "given", "alone", "found.*")
     hashed = lambda level, name: F.struct(F.lit(level).alias("level"), F.col(name).alias("window"))
-    forms = F.when((F.col("plain") == F.col("name")) & (F.col("name") == F.col("loose")), F.array(hashed(0, "plain")))
+    forms = F.when(~F.col("alone"), F.array(hashed(0, "plain")))
+    forms = forms.when((F.col("plain") == F.col("name")) & (F.col("name") == F.col("loose")), F.array(hashed(0, "plain")))
     forms = forms.when(F.col("plain") == F.col("name"), F.array(hashed(0, "plain"), hashed(2, "loose")))
     forms = forms.when(F.col("name") == F.col("loose"), F.array(hashed(0, "plain"), hashed(1, "name")))
     forms = forms.otherwise(F.array(hashed(0, "plain"), hashed(1, "name"), hashed(2, "loose")))
@@ -79,20 +89,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
 
     Returns one row per doc_id and item_id with n_windows (distinct template
     windows of the item), n_found (those in the document) and changed (whether
-    words under placeholders differ). Items shorter than a window match only
-    documents that say the same and nothing else. Null and empty texts match nothing, null ids are left out.
+    words under placeholders differ). Items shorter than a window are
+    sought word for word, and with other values only in documents that say nothing
+    else. Scripts without spaces are compared letter by letter. Null and empty texts match nothing, null ids are left out.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and trim(text) <> ''")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("long"), _cut("text")).where("item_id is not null and trim(text) <> ''")
+    texts = docs.select(F.col("doc_id").cast("long"), _cut("text")).where("doc_id is not null and text is not null")
     words = F.size(_words(template("text")))
     lengths = sorted(row[0] for row in items.select(F.least(words, F.lit(window_words))).distinct().collect())
     found = None
     for size in lengths:
-        sought = _windows(items, "item_id", size, whole=size < window_words)
+        own = items.where(words == size if size < window_words else words >= size)
+        sought = _windows(own, "item_id", size, short=size < window_words)
         sought = sought.select("item_id", "window", F.col("name").alias("item_window"), F.col("level").alias("item_level"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
         totals = sought.groupBy("item_id").agg(F.countDistinct("item_window").alias("n_windows"))
         small = sought.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-        hits = _windows(texts, "doc_id", size, whole=size < window_words).join(F.broadcast(sought) if small else sought, "window")
+        hits = _windows(texts, "doc_id", size, short=size < window_words).join(F.broadcast(sought) if small else sought, "window")
         differs = F.coalesce(F.lower(F.array_join("slots", " ")) != F.lower(F.array_join("item_slots", " ")), F.lit(False))
         per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "item_window")
         per_window = per_window.agg(F.min(F.struct(differs.alias("differs"), "slots", "item_slots")).alias("pair"))

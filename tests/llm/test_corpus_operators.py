@@ -210,6 +210,13 @@ def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
     assert found == {0: True, 1: False}
 
 
+def test_short_and_unspaced_questions_are_found_inside_documents(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "小明有五个苹果他吃了两个还剩几个"), (3, "Add 5 apples")], "item_id long, text string")
+    docs = ["A quiz: who wrote Hamlet? Nobody knew.", "问题:小明有五个苹果他吃了两个还剩几个?请回答", "Add 7 apples to the bowl", "Add 7 apples", "他吃了苹果"]
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.leaked_items(_docs(spark, docs), bench).collect()}
+    assert found == {(0, 1), (1, 2), (3, 3)}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
