@@ -64,19 +64,18 @@ def _windows(texts: DataFrame, key: str, size: int, short: bool) -> DataFrame:
 
     def window(place: Column) -> Column:
         plain, typed, loose = (F.xxhash64(F.slice(x, place, size)) for x in ("given", "words", "loose"))
-        return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"))
+        return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"), F.slice("given", place, size).alias("slots"))
 
     found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), window))
     alone = F.lit(not short) | (F.size("words") == size)
-    found = words.select(key, "given", alone.alias("alone"), F.explode(found).alias("found")).select(key, "given", "alone", "found.*")
+    found = words.select(key, alone.alias("alone"), F.explode(found).alias("found")).select(key, "alone", "found.*")
     hashed = lambda level, name: F.struct(F.lit(level).alias("level"), F.col(name).alias("window"))
     forms = F.when(~F.col("alone"), F.array(hashed(0, "plain")))
     forms = forms.when((F.col("plain") == F.col("name")) & (F.col("name") == F.col("loose")), F.array(hashed(0, "plain")))
     forms = forms.when(F.col("plain") == F.col("name"), F.array(hashed(0, "plain"), hashed(2, "loose")))
     forms = forms.when(F.col("name") == F.col("loose"), F.array(hashed(0, "plain"), hashed(1, "name")))
     forms = forms.otherwise(F.array(hashed(0, "plain"), hashed(1, "name"), hashed(2, "loose")))
-    slots = F.slice("given", F.col("place"), size).alias("slots")
-    return found.select(key, "place", "name", slots, F.explode(forms).alias("form")).select(key, "place", "name", "slots", "form.*")
+    return found.select(key, "place", "name", "slots", F.explode(forms).alias("form")).select(key, "place", "name", "slots", "form.*")
 
 
 def _spaced(text: str) -> Column:
