@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import contamination, language, maxent, near_duplicates, neighbours, pieces, prefix_tokens, site_quality, surrogates
+from shoplens.llm import contamination, language, licenses, maxent, near_duplicates, neighbours, pieces, prefix_tokens, resampling, site_quality, surrogates, vector_codes
 
 #: Key of the surrogates in reports that leave no original to protect; pass your own for data you publish.
 SURROGATE_KEY = "corpus"
@@ -66,3 +67,20 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     return neighbours.nearest_neighbours(_table(spark, corpus_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def compressed_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, the error of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, corpus_dir, "embeddings"))
+    found = vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error")
+    return found.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(books)))
+
+
+def benchmark_like_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Weight of every document, and the rank of the quarter drawn for resembling the benchmark's texts."""
+    return resampling.resample(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.license_labels(licenses.find_notices(_table(spark, corpus_dir, "documents")))

@@ -122,3 +122,11 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     found, owner = np.concatenate(parts), np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return found[order], owner[order]
+
+
+_LETTERS_AND_DIGITS = np.where((np.arange(256) >= 128) | np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)]), _LOWER, 32).astype(np.uint8)
+
+
+def letters_and_digits(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased and all ASCII other than letters and digits turned into spaces."""
+    return _LETTERS_AND_DIGITS[data]
