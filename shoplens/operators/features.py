@@ -1,19 +1,14 @@
-"""Repeat-purchase features, labels, the training table and its encodings.
+"""Repeat-purchase features, labels and the training table.
 
 History features use completed orders up to a cutoff; the label says whether
 the customer buys again in (cutoff, end]. Everything is a grouped aggregate
-at customer grain. Category levels for one-hot encoding are learned from the
-training rows; only the level names and per-feature scale factors reach the
-driver.
+at customer grain.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,105 +140,6 @@ def holdout_split(df: DataFrame, key: str = "customer_id", fraction: float = 0.8
     return ranked.select(key, F.when(F.col("_pos") < n_train, "train").otherwise("test").alias("split"))
 
 
-def feature_names(train: DataFrame, min_level_count: int | None = None) -> list[str]:
-    """Numeric names plus 'prefix=value' for every level seen in training, sorted.
-
-    With ``min_level_count`` only levels held by at least that many training
-    rows get a column; rarer levels then encode as all zeros, like unseen
-    ones. That bounds the vector width when a column has free-text values
-    (tracking strings in the channel). By default every level is kept.
-    """
-    names = list(NUMERIC_FEATURES)
-    levels = train.select(
-        F.explode(
-            F.array(
-                *[
-                    F.concat(F.lit(f"{prefix}="), F.col(col))
-                    for col, prefix in CATEGORY_PREFIXES.items()
-                ]
-            )
-        ).alias("name")
-    ).where(F.col("name").isNotNull())
-    if min_level_count:
-        levels = levels.groupBy("name").count().where(F.col("count") >= min_level_count).select("name")
-    else:
-        levels = levels.distinct()
-    names += [r["name"] for r in levels.collect()]
-    return sorted(names)
-
-
-def encode_features(df: DataFrame, names: Sequence[str]) -> Column:
-    """The feature array for ``names``: numeric values and 0/1 indicators.
-
-    Consecutive indicator names of one categorical column become one
-    ``transform`` over a literal array of levels, which keeps the expression
-    compact however many levels there are. A NULL or unseen level gives all
-    zeros in its group.
-    """
-    prefix_to_col = {p: c for c, p in CATEGORY_PREFIXES.items()}
-    parts: list[Column] = []
-    i = 0
-    names = list(names)
-    while i < len(names):
-        name = names[i]
-        if "=" not in name:
-            parts.append(F.array(F.col(name).cast("double")))
-            i += 1
-            continue
-        prefix = name.split("=", 1)[0]
-        levels = []
-        while i < len(names) and "=" in names[i] and names[i].split("=", 1)[0] == prefix:
-            levels.append(names[i].split("=", 1)[1])
-            i += 1
-        parts.append(F.transform(F.array(*[F.lit(v) for v in levels]), _indicator(prefix_to_col[prefix])))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
-def _indicator(column: str):
-    value = F.col(column)
-
-    def one_hot(level: Column) -> Column:
-        return F.when(level == value, F.lit(1.0)).otherwise(F.lit(0.0))
-
-    return one_hot
-
-
-def encoded_table(
-    table: DataFrame, split: DataFrame, min_level_count: int | None = None
-) -> tuple[DataFrame, list[str]]:
-    """``customer_id, split, features, target`` and the feature names."""
-    with_split = table.join(split, "customer_id")
-    names = feature_names(with_split.where(F.col("split") == "train"), min_level_count)
-    encoded = with_split.select(
-        "customer_id", "split", encode_features(with_split, names).alias("features"), "target"
-    )
-    return encoded, names
-
-
-def population_std(encoded: DataFrame, width: int) -> list[float]:
-    """Per-position population std of ``features`` over the 'train' rows; 1 where 0."""
-    train = encoded.where(F.col("split") == "train").select(
-        array_to_vector("features").alias("v")
-    )
-    row = train.select(Summarizer.metrics("variance", "count").summary(F.col("v")).alias("s")).first()
-    n = int(row["s"]["count"])
-    if n == 0:
-        return [1.0] * width
-    variance = row["s"]["variance"].toArray()
-    out = []
-    for v in variance:
-        pop = float(v) * (n - 1) / n if n > 1 else 0.0
-        s = pop**0.5
-        out.append(s if s > 0 else 1.0)
-    return out
-
-
-def scale_features(encoded: DataFrame, scales: Sequence[float]) -> DataFrame:
-    """Divide each feature by its scale factor; no centring, zeros stay zeros."""
-    factors = F.array(*[F.lit(float(s)) for s in scales])
-    return encoded.withColumn("features", F.zip_with("features", factors, lambda x, s: x / s))
-
-
 def balanced_weights(train: DataFrame, label: str = "target") -> DataFrame:
     """Row weight n / (2 n_c), so each class carries total weight n / 2."""
     counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

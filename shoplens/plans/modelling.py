@@ -1,8 +1,7 @@
 """The modelling run: training table, split, encodings, fits, scores, metrics.
 
-The training table is checkpointed once (it feeds the split, both encodings
-and both fits), and the encoded table is checkpointed again before fitting,
-so executor loss during the iterative fits never recomputes the warehouse.
+The training table is checkpointed once (it feeds the split and the encoding),
+and the encoded rows are written before fitting, so executor loss during the iterative fits never recomputes the warehouse.
 """
 
 from __future__ import annotations
@@ -11,9 +10,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import encoding as EN
 from ..operators import evaluation as EV
 from ..operators import features as FE
 from ..operators import models as MD
@@ -26,17 +27,25 @@ from ..session import checkpoint_base
 
 @dataclass
 class PreparedData:
+    """A training table, its split, the numbered features and the encoded rows.
+
+    ``encoded`` has customer_id, split, target and the vectors ``features`` and ``scaled``.
+    """
+
     training: DataFrame
     split: DataFrame
+    features: DataFrame
     encoded: DataFrame
-    names: list[str]
-    scales: list[float]
 
-    def scaled(self) -> DataFrame:
-        return FE.scale_features(self.encoded, self.scales)
+    def part(self, name: str) -> DataFrame:
+        return self.encoded.where(F.col("split") == name)
 
-    def rows(self, frame: DataFrame, part: str) -> DataFrame:
-        return frame.where(F.col("split") == part)
+
+def encode(rows: DataFrame) -> PreparedData:
+    """Features learned from the 'train' rows of a training table, and the vectors of all rows."""
+    features = EN.number_features(rows.where(F.col("split") == "train"))
+    encoded = EN.encode_rows(rows, features, ["customer_id", "split", "target"])
+    return PreparedData(rows, rows.select("customer_id", "split"), features, encoded)
 
 
 def split_training_table(
@@ -54,26 +63,19 @@ def split_training_table(
 
 
 def prepare(star: CleanStar, **options) -> PreparedData:
-    """Training table, split, encoded features and scale factors; options as for the split."""
+    """Training table, split and encoded rows; options as for the split."""
     training, split = split_training_table(star, **options)
-    encoded, names = FE.encoded_table(training, split)
-    encoded = encoded.checkpoint(eager=True)
-    scales = FE.population_std(encoded, len(names))
-    return PreparedData(training, split, encoded, names, scales)
+    return encode(training.join(split, "customer_id"))
 
 
 def prepare_periods(train: DataFrame, scored: DataFrame) -> PreparedData:
-    """Encodings and scale factors learned from ``train`` alone, applied to ``scored`` as well.
+    """Features learned from ``train`` alone, applied to ``scored`` as well.
 
     Both have the columns of a training table; the target of ``scored`` may be null.
     """
     checkpoint_base(train.sparkSession)
     rows = train.withColumn("split", F.lit("train")).unionByName(scored.withColumn("split", F.lit("test")))
-    rows = rows.checkpoint(eager=True)
-    names = FE.feature_names(rows.where(F.col("split") == "train"))
-    encoded = rows.select("customer_id", "split", FE.encode_features(rows, names).alias("features"), "target")
-    encoded = encoded.checkpoint(eager=True)
-    return PreparedData(rows, rows.select("customer_id", "split"), encoded, names, FE.population_std(encoded, len(names)))
+    return encode(rows.checkpoint(eager=True))
 
 
 #: Training cutoff, scoring date and end of three successive quarters.
@@ -120,7 +122,7 @@ def score_customers(
     now = FE.customer_features(fin, star.customers, today, star.returns).withColumn("target", F.lit(None).cast("int"))
     data = prepare_periods(train, now)
     scores, _ = logistic_scores(data)
-    known = data.rows(data.training, "test").select("customer_id", "hist_orders", "recency_days")
+    known = data.training.where(F.col("split") == "test").select("customer_id", "hist_orders", "recency_days")
     ranked = running_totals(
         scores.select("customer_id", "probability").join(known, "customer_id"),
         [F.col("probability").desc(), F.col("customer_id").asc()],
@@ -141,19 +143,14 @@ class ModellingResult:
     coefficients: DataFrame
 
 
-def _weighted_train(frame: DataFrame) -> DataFrame:
-    return FE.balanced_weights(frame.where(F.col("split") == "train"))
-
-
-def logistic_scores(data: PreparedData) -> tuple[DataFrame, MD.LogisticFit]:
-    scaled = data.scaled()
-    fit = MD.fit_logistic(_weighted_train(scaled), data.names)
-    return MD.score(fit.model, scaled.where(F.col("split") == "test"), "logistic"), fit
+def logistic_scores(data: PreparedData) -> tuple[DataFrame, LogisticRegressionModel]:
+    model = MD.fit_logistic(FE.balanced_weights(data.part("train")))
+    return MD.score(model, data.part("test"), "logistic"), model
 
 
 def forest_scores(data: PreparedData) -> DataFrame:
-    model = MD.fit_random_forest(_weighted_train(data.encoded))
-    return MD.score(model, data.encoded.where(F.col("split") == "test"), "random_forest")
+    model = MD.fit_random_forest(FE.balanced_weights(data.part("train")))
+    return MD.score(model, data.part("test"), "random_forest")
 
 
 def baseline_scores(rows: DataFrame) -> DataFrame:
@@ -164,7 +161,7 @@ def baseline_scores(rows: DataFrame) -> DataFrame:
 def train_repeat_models(star: CleanStar, **kwargs) -> ModellingResult:
     """Fit and evaluate the baseline, logistic and forest models."""
     data = prepare(star, **kwargs)
-    logistic, fit = logistic_scores(data)
+    logistic, model = logistic_scores(data)
     predictions = (
         baseline_scores(data.encoded).unionByName(logistic).unionByName(forest_scores(data)).checkpoint(eager=True)
     )
@@ -172,5 +169,4 @@ def train_repeat_models(star: CleanStar, **kwargs) -> ModellingResult:
     best = EV.best_model(metrics)
     best_name = best.first()["model"]
     lift = EV.lift_by_decile(predictions.where(F.col("model") == best_name))
-    spark = star.orders.sparkSession
-    return ModellingResult(predictions, metrics, best, lift, fit.coefficients(spark))
+    return ModellingResult(predictions, metrics, best, lift, EN.name_coefficients(model, data.features))

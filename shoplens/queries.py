@@ -9,11 +9,13 @@ Jobs that also write outputs put them under the session's output root (see
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.numeric import month_key
 from .operators import clean as C
+from .operators import encoding as EN
 from .operators import evaluation as EV
 from .operators import features as FE
 from .operators import financials as FN
@@ -334,12 +336,12 @@ def holdout_split(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Numeric features and one-hot levels learned from training rows."""
-    return ML.prepare(_star(spark, raw_dir)).encoded
+    return ML.prepare(_star(spark, raw_dir)).encoded.select("customer_id", "split", vector_to_array("features").alias("features"), "target")
 
 
 def scale_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Encoded features divided by their training population std."""
-    return ML.prepare(_star(spark, raw_dir)).scaled()
+    return ML.prepare(_star(spark, raw_dir)).encoded.select("customer_id", "split", vector_to_array("scaled").alias("features"), "target")
 
 
 def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -359,8 +361,8 @@ def prevalence_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Coefficients of the balanced, L2-penalised logistic regression."""
-    _, fit = ML.logistic_scores(ML.prepare(_star(spark, raw_dir)))
-    return fit.coefficients(spark)
+    data = ML.prepare(_star(spark, raw_dir))
+    return EN.name_coefficients(ML.logistic_scores(data)[1], data.features)
 
 
 def fit_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shoplens.operators import encoding as EN
 from shoplens.operators import evaluation as EV
 from shoplens.operators import features as FE
 from shoplens.operators import models as MD
 from shoplens.operators.clean import RawTables, clean_star
-from shoplens.plans.modelling import backtest, score_customers, train_repeat_models
+from shoplens.plans.modelling import backtest, encode, score_customers, train_repeat_models
 
 from .conftest import data_dir
 
@@ -23,7 +25,7 @@ def _planted(spark, n=600, seed=3):
     y = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(int)
     rows = [(f"c{i:04d}", "train" if i < int(0.8 * n) else "test", [float(v) for v in x[i]], int(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "customer_id string, split string, features array<double>, target int")
-    return df, x, y
+    return df.withColumn("features", array_to_vector("features")), x, y
 
 
 def _newton(x, y, w, iters=50):
@@ -51,10 +53,10 @@ def test_balanced_weights_sum_to_half_each(spark):
 def test_logistic_matches_newton_solution(spark):
     df, x, y = _planted(spark)
     train = FE.balanced_weights(df.where("split = 'train'"))
-    fit = MD.fit_logistic(train, ["f0", "f1", "f2"])
-    got = np.append(fit.model.coefficients.toArray(), fit.model.intercept)
+    model = MD.fit_logistic(train, "features")
+    got = np.append(model.coefficients.toArray(), model.intercept)
     tr = [r for r in train.orderBy("customer_id").collect()]
-    xt = np.array([r["features"] for r in tr])
+    xt = np.array([r["features"].toArray() for r in tr])
     yt = np.array([r["target"] for r in tr])
     wt = np.array([r["weight"] for r in tr])
     want = _newton(xt, yt, wt)
@@ -74,31 +76,71 @@ def test_forest_finds_planted_signal(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scores.collect()))
 
 
-def test_scaling_divides_by_population_std(spark):
-    df, x, _ = _planted(spark)
-    scales = FE.population_std(df, 3)
-    assert scales == pytest.approx(list(x[: int(0.8 * len(x))].std(axis=0)), rel=1e-9)
+TRAINING = (
+    "customer_id string, hist_orders bigint, hist_revenue double, hist_aov double, avg_discount double, "
+    "hist_returns bigint, recency_days int, country string, acquisition_channel string, customer_segment string, target int, split string"
+)
 
 
 def test_encoding_orders_names_and_zeroes_unseen_levels(spark):
     table = spark.createDataFrame(
-        [("a", 1, 2.0, 3.0, 0.1, 0, 5, "UK", "email", "pro", 1),
-         ("b", 2, 4.0, 2.0, 0.0, 1, 9, "Spain", "organic", "consumer", 0),
-         ("c", 1, 1.0, 1.0, 0.0, 0, 1, "Chile", None, "pro", 0)],
-        "customer_id string, hist_orders bigint, hist_revenue double, hist_aov double, avg_discount double, "
-        "hist_returns bigint, recency_days int, country string, acquisition_channel string, "
-        "customer_segment string, target int",
+        [("a", 1, 2.0, 3.0, 0.1, 0, 5, "UK", "email", "pro", 1, "train"),
+         ("b", 2, 4.0, 2.0, 0.0, 1, 9, "Spain", "organic", "consumer", 0, "train"),
+         ("c", 1, 1.0, 1.0, 0.0, 0, 1, "Chile", None, "pro", 0, "test")],
+        TRAINING,
     )
-    split = spark.createDataFrame([("a", "train"), ("b", "train"), ("c", "test")], "customer_id string, split string")
-    encoded, names = FE.encoded_table(table, split)
-    assert names == sorted(names)
+    data = encode(table)
+    names = [r["feature"] for r in data.features.orderBy("position").collect()]
     assert names == [
         "avg_discount", "channel=email", "channel=organic", "country=Spain", "country=UK",
         "hist_aov", "hist_orders", "hist_returns", "hist_revenue", "recency_days",
         "segment=consumer", "segment=pro",
     ]
-    c = encoded.where("customer_id = 'c'").first()["features"]
-    assert c == [0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 0.0, 1.0, 1.0, 0.0, 1.0]
+    c = data.encoded.where("customer_id = 'c'").first()["features"]
+    assert c.toArray().tolist() == [0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 0.0, 1.0, 1.0, 0.0, 1.0]
+
+
+def test_thousands_of_channels_stay_sparse(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(12_000):
+        channel = f"email?id={i % 5000}é" if i % 2 else rng.choice(["organic", "email", "\U0001f600", "\ufb01"])
+        country = rng.choice(["UK", "Spain", None])
+        numbers = [int(rng.integers(1, 9)), *map(float, rng.random(3)), int(rng.integers(0, 3)), int(rng.integers(0, 90))]
+        rows.append((f"c{i:05d}", *numbers, country and str(country), str(channel), "pro", i % 3 // 2, "test" if i % 10 == 9 else "train"))
+    table = spark.createDataFrame(rows, TRAINING)
+    data = encode(table)
+    names = [r["feature"] for r in data.features.orderBy("position").collect()]
+    train = [r for r in rows if r[-1] == "train"]
+    levels = {f"{p}={r[at]}" for p, at in (("country", 7), ("channel", 8), ("segment", 9)) for r in train if r[at] is not None}
+    numeric = ["hist_orders", "hist_revenue", "hist_aov", "avg_discount", "hist_returns", "recency_days"]
+    assert names == sorted([*numeric, *levels]) and len(names) > 2000
+
+    found = {r["customer_id"]: r for r in data.encoded.collect()}
+    place = {name: i for i, name in enumerate(names)}
+    want = np.zeros((len(rows), len(names)))
+    for row, r in zip(want, rows, strict=True):
+        for at, name in enumerate(numeric, 1):
+            row[place[name]] = r[at]
+        for p, at in (("country", 7), ("channel", 8), ("segment", 9)):
+            if f"{p}={r[at]}" in place:
+                row[place[f"{p}={r[at]}"]] = 1
+    spread = want[[r[-1] == "train" for r in rows]].std(axis=0)
+    spread[spread < 1e-12] = 1
+    for row, r in zip(want, rows, strict=True):
+        assert len(found[r[0]]["features"].indices) <= 9
+        assert np.array_equal(found[r[0]]["features"].toArray(), row)
+        assert np.allclose(found[r[0]]["scaled"].toArray(), row / spread, rtol=1e-9)
+
+    model = MD.fit_logistic(FE.balanced_weights(data.part("train")))
+    coefficients = {r["feature"]: r["coefficient"] for r in EN.name_coefficients(model, data.features).collect()}
+    assert set(coefficients) == {*names, "intercept"}
+    assert coefficients["hist_aov"] == model.coefficients[place["hist_aov"]]
+
+    # The way without a broadcast gives the same vectors.
+    monkeypatch.setattr(EN, "BROADCAST_MAX_FEATURES", 0)
+    again = EN.encode_rows(table, data.features, ["customer_id"])
+    assert {r["customer_id"]: r["scaled"] for r in again.collect()} == {i: r["scaled"] for i, r in found.items()}
 
 
 def test_modelling_run_laws(spark):
@@ -127,15 +169,10 @@ def test_modelling_run_laws(spark):
 
 
 def test_rare_levels_can_be_dropped(spark):
-    table = spark.createDataFrame(
-        [(f"c{i}", 1, 1.0, 1.0, 0.0, 0, 1, "UK", "email" if i < 3 else f"email?id={i}", "pro", i % 2) for i in range(5)],
-        "customer_id string, hist_orders bigint, hist_revenue double, hist_aov double, avg_discount double, "
-        "hist_returns bigint, recency_days int, country string, acquisition_channel string, "
-        "customer_segment string, target int",
-    )
-    split = spark.createDataFrame([(f"c{i}", "train") for i in range(5)], "customer_id string, split string")
-    _, all_names = FE.encoded_table(table, split)
-    _, kept = FE.encoded_table(table, split, min_level_count=2)
+    rows = [(f"c{i}", 1, 1.0, 1.0, 0.0, 0, 1, "UK", "email" if i < 3 else f"email?id={i}", "pro", i % 2, "train") for i in range(5)]
+    table = spark.createDataFrame(rows, TRAINING)
+    all_names = {r["feature"] for r in EN.number_features(table).collect()}
+    kept = {r["feature"] for r in EN.number_features(table, min_level_count=2).collect()}
     assert "channel=email?id=4" in all_names and "channel=email?id=4" not in kept
     assert "channel=email" in kept
 
