@@ -8,15 +8,16 @@ at customer grain.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_divide
-from ..functions.random import seeded_hash
 from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
 from .relational import score_buckets
+from .sampling import first_by_hash
 
 DEFAULT_CUTOFF = dt.date(2025, 2, 28)
 DEFAULT_END = dt.date(2025, 5, 31)
@@ -131,13 +132,12 @@ def customer_features(
 def holdout_split(df: DataFrame, key: str = "customer_id", fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Exactly floor(fraction * n) 'train' rows, the rest 'test', chosen at random.
 
-    Rows are ranked by a seeded hash of the key (ties broken by the key), so
+    The training rows are those with the smallest seeded hashes of the key, so
     the split depends only on the seed and the keys, never on partitioning.
+    ``df`` is read three times; store it first if it is costly to work out.
     """
-    keyed = df.select(key, seeded_hash(seed, F.col(key)).alias("_h"))
-    ranked = running_totals(keyed, [F.col("_h"), F.col(key)], pos_col="_pos", size_col="_n")
-    n_train = F.floor(F.lit(float(fraction)) * F.col("_n"))
-    return ranked.select(key, F.when(F.col("_pos") < n_train, "train").otherwise("test").alias("split"))
+    chosen = first_by_hash(df, math.floor(fraction * df.count()), seed, [key])
+    return df.select(key, F.when(chosen, "train").otherwise("test").alias("split"))
 
 
 def balanced_weights(train: DataFrame, label: str = "target") -> DataFrame:

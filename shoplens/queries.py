@@ -331,7 +331,7 @@ def training_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Seeded split into exactly 80% training rows and a 20% holdout."""
-    return FE.holdout_split(_training(spark, raw_dir))
+    return ML.split_training_table(_star(spark, raw_dir))[1]
 
 
 def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:

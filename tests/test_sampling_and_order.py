@@ -46,6 +46,18 @@ def test_holdout_split_is_exact_and_stable(spark):
     assert c != a
 
 
+@pytest.mark.parametrize("last_rows", [10_000, 1, 0])
+def test_exactly_k_rows_are_chosen(spark, monkeypatch, last_rows):
+    # With few rows left to look at, more and more bits of the hashes are counted.
+    monkeypatch.setattr(SA, "LAST_ROWS", last_rows)
+    df = spark.createDataFrame([(None if i == 5 else f"k{i}", i % 4) for i in range(900)], "key string, v int").repartition(3)
+    eligible = F.col("v") != 3
+    order = [r[0] for r in df.where(eligible).orderBy(SA.seeded_hash(9, "key"), "key").select("key").collect()]
+    for k in [0, 1, 333, 674, 675, 5000]:
+        chosen = df.where(SA.first_by_hash(df, k, 9, ["key"], eligible)).select("key").collect()
+        assert {r[0] for r in chosen} == set(order[:k]) and len(chosen) == min(k, 675)
+
+
 def test_inject_duplicates_then_dedupe_is_unchanged(spark):
     raw = C.RawTables.read(spark, data_dir("sf0.001"))
     more = SA.inject_duplicates(raw.orders, 50, 11, ["ingest_seq", "order_id"])
@@ -86,8 +98,9 @@ def test_weighted_sample_shares(spark):
     for pid, q in qty.items():
         share = q / total
         assert abs(drawn[pid] / n - share) <= 5 * math.sqrt(share * (1 - share) / n) + 1 / n
-    again = SA.weighted_sample(lines.repartition(3), "quantity", 1000, 3, queries.LINE_ORDER)
-    first = SA.weighted_sample(lines, "quantity", 1000, 3, queries.LINE_ORDER)
+    again = SA.weighted_sample(lines.repartition(3), "quantity", 1000, 3, queries.LINE_ORDER, group_rows=100)
+    first = SA.weighted_sample(lines, "quantity", 1000, 3, queries.LINE_ORDER, group_rows=100)
+    assert first.count() == 1000
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
 
 
