@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_country, fill_blank
+from ..session import checkpoint_base
 from ..sources.raw import ORDER_COLUMNS, read_raw_table
 from .relational import dedupe_keep_first, drop_orphans, find_orphans
 
@@ -107,9 +108,16 @@ def clean_returns(raw_returns: DataFrame, orders: DataFrame) -> DataFrame:
     return drop_orphans(raw_returns, order_keys(orders), "order_id")
 
 
-def clean_star(raw: RawTables) -> CleanStar:
-    """Apply every cleaning step; one lazy plan per table."""
+def clean_star(raw: RawTables, store_orders: bool = False) -> CleanStar:
+    """Apply every cleaning step; one lazy plan per table.
+
+    ``store_orders`` deduplicates the orders now and stores them, for jobs that
+    go on to use several of the tables.
+    """
     orders = dedupe_orders(raw.orders)
+    if store_orders:
+        checkpoint_base(orders.sparkSession)
+        orders = orders.checkpoint(eager=True)
     return CleanStar(
         customers=clean_customers(raw.customers),
         products=raw.products,

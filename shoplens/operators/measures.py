@@ -20,6 +20,7 @@ other slice columns), as the BI measure overrides any status filter.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,49 @@ def bi_measures(
     )
 
 
+#: What the drill-downs of a report page slice by: the order's month and the customer's attributes.
+CUBE_COLUMNS = ["month", "country", "acquisition_channel", "customer_segment"]
+
+
+def bi_measures_cube(fin: DataFrame, customers: DataFrame) -> DataFrame:
+    """The seven measures for every combination of :data:`CUBE_COLUMNS`, with all subtotals.
+
+    ``sliced_by`` names the columns a row is sliced by; the others are null. The
+    orders are read and joined once. As a customer counts as repeating within a
+    slice, orders are first reduced to customer and month and to customer alone;
+    slices with a month then sum up the former, the others the latter.
+    """
+    month, *attributes = CUBE_COLUMNS
+    sums = {"n_orders": F.count(F.lit(1)), "net": F.sum(F.col("gross_revenue") - F.col("refund_amount")), "ret": F.sum("returned"), "done": F.count_if(is_completed())}
+    monthly = fin.groupBy("customer_id", month).agg(*[value.alias(name) for name, value in sums.items()])
+    grains = monthly.groupingSets([[F.col("customer_id"), F.col(month)], [F.col("customer_id")]], "customer_id", month).agg(
+        F.grouping(month).alias("all_months"), *[F.sum(name).alias(name) for name in sums]
+    )
+    known = grains.join(customers.select("customer_id", *attributes), "customer_id", "left")
+    keys = ["all_months", month, *attributes]
+    sets = [[F.col(c) for c in ("all_months", month, *subset)] for n in range(len(attributes) + 1) for subset in combinations(attributes, n)]
+    sliced = known.groupingSets(sets, *keys).agg(
+        F.concat_ws(",", F.when(F.col("all_months") == 0, month), *[F.when(F.grouping(c) == 0, c) for c in attributes]).alias("sliced_by"),
+        F.sum("net").cast("decimal(38,2)").alias("net_revenue"),
+        F.sum("n_orders").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("ret").alias("ret"),
+        F.sum("done").alias("done"),
+        F.count_if(F.col("n_orders") >= 2).alias("repeat_customers"),
+    )
+    return sliced.select(
+        "sliced_by",
+        *CUBE_COLUMNS,
+        "net_revenue",
+        "orders",
+        "customers",
+        safe_divide(F.col("net_revenue"), F.col("orders")).alias("aov"),
+        safe_divide(F.col("ret"), F.col("done")).alias("return_rate"),
+        "repeat_customers",
+        safe_divide(F.col("repeat_customers"), F.col("customers")).alias("repeat_rate"),
+    )
+
+
 def with_return_reason(fin: DataFrame, returns: DataFrame) -> DataFrame:
     """Attach each order's return reason (NULL without a return row)."""
     return fin.join(returns.select("order_id", "return_reason"), "order_id", "left")

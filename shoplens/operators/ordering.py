@@ -12,6 +12,7 @@ sums of the ranges before it. Only one row per partition reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,13 +62,13 @@ def running_totals(
     rows = sorted(totals.collect(), key=lambda r: r["_part"])
     offsets = []
     run_n = 0
-    run_v = {v: 0 for v in value_cols.values()}
+    value_types = {f.name: f.dataType for f in ranged.schema.fields}
+    run_v = {v: _zero(value_types[v]) for v in value_cols.values()}
     for r in rows:
         offsets.append((r["_part"], run_n, *[run_v[v] for v in value_cols.values()]))
         run_n += r["_n"]
         for v in value_cols.values():
             run_v[v] += r[v]
-    value_types = {f.name: f.dataType for f in ranged.schema.fields}
     offset_schema = T.StructType(
         [T.StructField("_part", T.IntegerType()), T.StructField("_off_n", T.LongType())]
         + [T.StructField(f"_off{v}", _sum_type(value_types[v])) for v in value_cols.values()]
@@ -104,6 +105,10 @@ def running_totals(
     return shifted.select(*df.columns, pos_col, *sums.keys(), *extra)
 
 
+def _zero(t: T.DataType) -> Decimal | float | int:
+    return {T.DecimalType: Decimal(0), T.FloatType: 0.0, T.DoubleType: 0.0}.get(type(t), 0)
+
+
 def _sum_type(t: T.DataType) -> T.DataType:
     if isinstance(t, T.DecimalType):
         return T.DecimalType(38, t.scale)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import money, month_key, percent_label, round_ratio, safe_divide, utc_date
 from .financials import is_completed
+from .ordering import running_totals
 from .relational import dense_rank_top_k
 
 
@@ -203,6 +204,26 @@ def top_customers(fin: DataFrame, k: int = 50) -> DataFrame:
     ).orderBy("revenue_rank", "customer_id")
 
 
+def customer_revenue_ranks(fin: DataFrame) -> DataFrame:
+    """Every customer's dense revenue rank, and the share of customers and revenue at that rank or a better one.
+
+    The distinct revenues are ranked, not the customers, and without sorting
+    them in one task (see :func:`running_totals`).
+    """
+    spend = completed_spend(fin).select("customer_id", "orders", F.col("net").cast("decimal(38,2)").alias("net_revenue"))
+    levels = spend.groupBy("net_revenue").agg(F.count(F.lit(1)).alias("_n"))
+    held = F.col("net_revenue") * F.col("_n")
+    ranked = running_totals(levels, [F.col("net_revenue").desc()], sums={"_customers": F.col("_n"), "_revenue": held.cast("decimal(38,2)")}, pos_col="_pos")
+    totals = levels.agg(F.sum("_n").alias("_all"), F.sum(held.cast("decimal(38,2)")).alias("_total"))
+    shares = ranked.crossJoin(totals).select(
+        "net_revenue",
+        (F.col("_pos") + 1).alias("revenue_rank"),
+        safe_divide(F.col("_customers"), F.col("_all")).alias("customer_share"),
+        safe_divide(F.col("_revenue"), F.col("_total")).alias("revenue_share"),
+    )
+    return spend.join(shares, "net_revenue").select("customer_id", "orders", "net_revenue", "revenue_rank", "customer_share", "revenue_share")
+
+
 def kpi_totals(fin: DataFrame) -> DataFrame:
     """One row of exact KPI sums and counts."""
     return fin.agg(

@@ -146,6 +146,11 @@ def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.top_customers(_fin_from_raw(_raw(spark, raw_dir)))
 
 
+def customer_revenue_ranks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue rank of every customer, and how much revenue the customers up to it bring."""
+    return R.customer_revenue_ranks(_fin_from_raw(_raw(spark, raw_dir)))
+
+
 def kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One-row KPI summary over all orders."""
     return R.kpis(_fin_from_raw(_raw(spark, raw_dir)))
@@ -258,6 +263,13 @@ def bi_measures_by_return_reason(spark: SparkSession, raw_dir: str) -> DataFrame
     return M.bi_measures(fin, by_order=["return_reason"])
 
 
+def bi_measures_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """BI measures for every drill-down of month, country, channel and segment."""
+    raw = _raw(spark, raw_dir)
+    fin = _fin_from_raw(raw).withColumn("month", month_key(F.col("order_date")))
+    return M.bi_measures_cube(fin, C.clean_customers(raw.customers))
+
+
 def bi_measures_filtered(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The measures per segment for orders that UK and German customers cancelled within twelve months."""
     raw = _raw(spark, raw_dir)
@@ -461,7 +473,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed warehouse load; returns rows written per table."""
     run = new_run_dir(spark, raw_dir, "typed_warehouse")
-    counts = WH.write_warehouse(_star(spark, raw_dir), run)
+    counts = WH.write_warehouse(C.clean_star(_raw(spark, raw_dir), store_orders=True), run)
     publish_run(spark, raw_dir, "typed_warehouse", run)
     return counts
 
@@ -474,7 +486,8 @@ def current_warehouse(spark: SparkSession, raw_dir: str) -> WH.Warehouse | None:
 
 def export_star_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     """CSV export of the five star tables; returns rows written per table."""
-    return WH.export_star_csv(_star(spark, raw_dir), new_run_dir(spark, raw_dir, "star_csv"))
+    star = C.clean_star(_raw(spark, raw_dir), store_orders=True)
+    return WH.export_star_csv(star, new_run_dir(spark, raw_dir, "star_csv"))
 
 
 def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:

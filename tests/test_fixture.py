@@ -155,6 +155,21 @@ def test_cohorts_discounts_top_customers(star, fin):
     assert rows(R.top_customers(fin)) == [("C1", 3, 70.0, 1), ("C3", 1, 10.0, 2), ("C2", 1, 3.0, 3)]
 
 
+def test_every_customer_is_ranked(fin):
+    found = {r[0]: r[1:] for r in rows(R.customer_revenue_ranks(fin))}
+    assert found == {"C1": (3, D("70.00"), 1, 1 / 3, 70 / 83), "C3": (1, D("10.00"), 2, 2 / 3, 80 / 83), "C2": (1, D("3.00"), 3, 1.0, 1.0)}
+
+
+def test_measures_of_every_drill_down(star, fin):
+    cube = M.bi_measures_cube(fin.withColumn("month", month_key(F.col("order_date"))), star.customers)
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert len({key[0] for key in found}) == 16
+    assert found["", None, None, None, None] == (D("95.00"), 6, 3, 95 / 6, 0.2, 2, 2 / 3)
+    # C1 bought in three months, once in each.
+    assert found["country", None, "UK", None, None][5] == 1
+    assert found["month,country", "2025-02", "UK", None, None] == (D("15.00"), 1, 1, 15.0, 1.0, 0, 0.0)
+
+
 def test_kpis_and_repeat_rate(star, fin):
     assert rows(R.kpis(fin)) == [(6, 3, 83.0, 16.6, 9.0, 0.2)]
     assert rows(R.repeat_purchase_rate(star.orders)) == [(3, 1, 0.3333)]
