@@ -41,6 +41,9 @@ BAND = 4
 #: Signature agreement below which two sets cannot, but for one pair in ten thousand, reach a similarity of 0.8.
 LEAST_AGREEMENT = 38
 
+#: Up to this many ids (8 bytes each) are sent to all executors to pick out texts; beyond, all texts are shuffled.
+BROADCAST_IDS = 2_000_000
+
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -369,6 +372,11 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, shingle_words: int, perc
         return pd.DataFrame({"a": ids[order][moved], "b": ids[order][label[moved]]})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    groups = groups.checkpoint()
+    wanted = groups.select("doc_id").distinct()
+    if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        # Texts that are in no group stay where they are.
+        texts = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
     return groups.join(texts, "doc_id").groupBy("cluster").applyInPandas(linked, "a long, b long")
 
 
