@@ -6,7 +6,9 @@ templates are made with and without these words. Windows of template words, and
 of the plain words in lower case, are hashed and
 joined; a document that holds most windows of an item is a leak if, in one place
 or over the whole text, one item value always stands for one document value, or
-if most windows are word for word the same. DataFrame functions only.
+if most windows are word for word the same. Placeholders alone are no evidence:
+an item is sought with other values only if enough of its words are not replaced.
+DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ WINDOW_WORDS = 5
 LEAST_PERCENT = 80
 #: Benchmarks with up to this many windows are copied to every executor; beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 2_000_000
+#: Up to this many ids are sent to all executors to pick out texts.
+BROADCAST_IDS = 2_000_000
+#: Different words that an item must keep in its template to be sought with other values.
+LEAST_LITERALS = 4
 #: Words by which the parts of one copy may be moved against the item.
 DRIFT = 16
 #: Letters of scripts that are written without spaces between words.
@@ -43,15 +49,15 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\x0B\f\r]+", " ")), " ")
 
 
-def _windows(texts: DataFrame, key: str, size: int, short: bool) -> DataFrame:
-    """Rows (key, place, name, slots, level, window) for every run of ``size`` words.
+def _windows(texts: DataFrame, key: str, size: int, short: bool, sought: bool = False) -> DataFrame:
+    """Rows (key, place, name, level, window) for every run of ``size`` words.
 
     ``window`` is the hash of the plain words (level 0), of the template (1) or
     of the template in which every capitalised word is a name (2); equal ones
-    come once. ``name`` is the hash of the template, and ``slots`` holds the
-    plain words of windows with placeholders. With ``short``, templates count
-    only in texts of exactly ``size`` words, as a few words with placeholders
-    say too little; plain words count everywhere.
+    come once. ``name`` is the hash of the template. With ``short``, templates
+    count only in texts of exactly ``size`` words, as a few words with
+    placeholders say too little; plain words count everywhere. With ``sought``,
+    templates that keep too few words are left out, as are windows that keep none.
     """
     texts = texts.select(key, "text", template("text").alias("template"))
     words = texts.select(
@@ -61,10 +67,13 @@ def _windows(texts: DataFrame, key: str, size: int, short: bool) -> DataFrame:
         _words(_spaced("text")).alias("given"),
     )
     fits = F.size("words") >= size
+    kept = lambda words: F.filter(words, lambda w: ~w.contains(NAME[0]))
+    telling = lambda form, place: (F.size(F.array_distinct(kept(F.col(form)))) >= min(LEAST_LITERALS, size - 1)) & (F.size(kept(F.slice(form, place, size))) > 0)
 
     def window(place: Column) -> Column:
         plain, typed, loose = (F.xxhash64(F.slice(x, place, size)) for x in ("given", "words", "loose"))
-        return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"), F.slice("given", place, size).alias("slots"))
+        told = [telling("words", place).alias("name_tells"), telling("loose", place).alias("loose_tells")] if sought else []
+        return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"), *told)
 
     found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), window))
     alone = F.lit(not short) | (F.size("words") == size)
@@ -75,7 +84,18 @@ def _windows(texts: DataFrame, key: str, size: int, short: bool) -> DataFrame:
     forms = forms.when(F.col("plain") == F.col("name"), F.array(hashed(0, "plain"), hashed(2, "loose")))
     forms = forms.when(F.col("name") == F.col("loose"), F.array(hashed(0, "plain"), hashed(1, "name")))
     forms = forms.otherwise(F.array(hashed(0, "plain"), hashed(1, "name"), hashed(2, "loose")))
-    return found.select(key, "place", "name", "slots", F.explode(forms).alias("form")).select(key, "place", "name", "slots", "form.*")
+    if sought:
+        forms = F.filter(forms, lambda f: F.when(f["level"] == 1, F.col("name_tells")).when(f["level"] == 2, F.col("loose_tells")).otherwise(True))
+    return found.select(key, "place", "name", F.explode(forms).alias("form")).select(key, "place", "name", "form.*")
+
+
+def _with_slots(hits: DataFrame, texts: DataFrame, key: str, place: str, slots: str, size: int) -> DataFrame:
+    """Add the plain words of each hit's window, from the texts that have any."""
+    wanted = hits.select(key).distinct()
+    if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(wanted), key, "left_semi")
+    given = texts.select(key, _words(_spaced("text")).alias("given"))
+    return hits.join(given, key).withColumn(slots, F.slice("given", F.col(place), size)).drop("given")
 
 
 def _spaced(text: str) -> Column:
@@ -99,11 +119,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     found = None
     for size in lengths:
         own = items.where(words == size if size < window_words else words >= size)
-        sought = _windows(own, "item_id", size, short=size < window_words)
-        sought = sought.select("item_id", "window", F.col("name").alias("item_window"), F.col("level").alias("item_level"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+        short = size < window_words
+        sought = _windows(own, "item_id", size, short, sought=True)
+        sought = sought.select("item_id", "window", F.col("name").alias("item_window"), F.col("level").alias("item_level"), F.col("place").alias("item_place"))
         totals = sought.groupBy("item_id").agg(F.countDistinct("item_window").alias("n_windows"))
         small = sought.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-        hits = _windows(texts, "doc_id", size, short=size < window_words).join(F.broadcast(sought) if small else sought, "window")
+        hits = _windows(texts, "doc_id", size, short).select("doc_id", "place", "level", "window")
+        hits = hits.join(F.broadcast(sought) if small else sought, "window").drop("window").checkpoint()
+        # Most hits are phrases that many texts share. Only a document with enough windows of an item can hold it.
+        held = hits.select("doc_id", "item_id", "item_window").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
+        held = held.join(totals, "item_id").where(F.col("n") * 100 >= F.col("n_windows") * least_percent).select("doc_id", "item_id")
+        hits = hits.join(held, ["doc_id", "item_id"], "left_semi").checkpoint()
+        hits = _with_slots(hits, texts, "doc_id", "place", "slots", size)
+        hits = _with_slots(hits, own, "item_id", "item_place", "item_slots", size)
         differs = F.coalesce(F.lower(F.array_join("slots", " ")) != F.lower(F.array_join("item_slots", " ")), F.lit(False))
         per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "item_window")
         per_window = per_window.agg(F.min(F.struct(differs.alias("differs"), "slots", "item_slots")).alias("pair"))

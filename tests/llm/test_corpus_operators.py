@@ -193,6 +193,17 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert contamination.leaked_items(_docs(spark, docs), bench.where("false")).count() == 0
 
 
+def test_placeholders_alone_are_no_leak(spark):
+    items = ["What Is The Capital Of France", "Which Planet Is Known As The Red Planet", "2 4 6 8 10 12 14", "Who Is the President of France"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [
+        "She wrote for The New York Times Sunday Book Review last year.", "3 7 9 12 15 18 21", "She Read the Times of London",
+        f"A quiz: {items[0]} or Spain?", "count 2 4 6 8 10 12 14 on", items[1].lower(),
+    ]
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.leaked_items(_docs(spark, docs), bench).collect()}
+    assert found == {(3, 0), (4, 2), (5, 1)}
+
+
 def test_leaks_are_found_beside_variants_of_the_same_question(spark):
     item = "On Monday she bought 5 apples at the market and then she gave 5 apples away to a friend."
     variant = "Earlier she bought 7 apples at the market and then she gave 9 apples away"
