@@ -41,12 +41,15 @@ def template(text: Column) -> Column:
 
 
 def _cut(text: str) -> Column:
-    """The text with every letter of a script without spaces as a word of its own."""
-    return F.regexp_replace(F.col(text).cast("string"), UNSPACED, " $0 ").alias(text)
+    """The text with single spaces between words, and every letter of a script without spaces as a word of its own."""
+    whole = F.col(text).cast("string")
+    # Plain ASCII holds none of these letters and need not be searched.
+    apart = F.when(F.octet_length(whole) == F.length(whole), whole).otherwise(F.regexp_replace(whole, UNSPACED, " $0 "))
+    return F.trim(F.regexp_replace(apart, r"[ \t\n\x0B\f\r]{2,}|[\t\n\x0B\f\r]", " ")).alias(text)
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\x0B\f\r]+", " ")), " ")
+    return F.split(F.lower(text), " ")
 
 
 def _windows(texts: DataFrame, key: str, size: int, short: bool, sought: bool = False) -> DataFrame:
@@ -90,11 +93,11 @@ def _windows(texts: DataFrame, key: str, size: int, short: bool, sought: bool =
 
 
 def _with_slots(hits: DataFrame, texts: DataFrame, key: str, place: str, slots: str, size: int) -> DataFrame:
-    """Add the plain words of each hit's window, from the texts that have any."""
+    """Add the plain words of each hit's window, cut from those of the original texts that have any."""
     wanted = hits.select(key).distinct()
     if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
         texts = texts.join(F.broadcast(wanted), key, "left_semi")
-    given = texts.select(key, _words(_spaced("text")).alias("given"))
+    given = texts.select(key, _cut("text")).select(key, _words(_spaced("text")).alias("given"))
     return hits.join(given, key).withColumn(slots, F.slice("given", F.col(place), size)).drop("given")
 
 
@@ -130,8 +133,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
         held = hits.select("doc_id", "item_id", "item_window").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
         held = held.join(totals, "item_id").where(F.col("n") * 100 >= F.col("n_windows") * least_percent).select("doc_id", "item_id")
         hits = hits.join(held, ["doc_id", "item_id"], "left_semi").checkpoint()
-        hits = _with_slots(hits, texts, "doc_id", "place", "slots", size)
-        hits = _with_slots(hits, own, "item_id", "item_place", "item_slots", size)
+        hits = _with_slots(hits, docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "place", "slots", size)
+        hits = _with_slots(hits, benchmark.select(F.col("item_id").cast("long"), "text"), "item_id", "item_place", "item_slots", size).checkpoint()
         differs = F.coalesce(F.lower(F.array_join("slots", " ")) != F.lower(F.array_join("item_slots", " ")), F.lit(False))
         per_window = hits.withColumn("run", F.explode(_runs())).groupBy("doc_id", "item_id", "run", "item_window")
         per_window = per_window.agg(F.min(F.struct(differs.alias("differs"), "slots", "item_slots")).alias("pair"))
