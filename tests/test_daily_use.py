@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shoplens import queries
@@ -59,7 +60,7 @@ def test_copies_come_from_distinct_rows(spark):
 def test_forest_does_not_depend_on_partitioning(spark):
     rows = spark.range(400).select(
         F.format_string("C%03d", "id").alias("customer_id"), (F.xxhash64("id") % 2 == 0).cast("int").alias("target"), F.lit(1.0).alias("weight"),
-        F.array((F.xxhash64("id") % 97).cast("double"), (F.col("id") % 13).cast("double")).alias("features"),
+        array_to_vector(F.array((F.xxhash64("id") % 97).cast("double"), (F.col("id") % 13).cast("double"))).alias("features"),
     )
     scores = []
     for parts in (2, 5):
