@@ -2,7 +2,9 @@
 
 Words are flat arrays of symbols. Each round finds the best-ranked pair of every
 word, merges it from the left in all words at once, and drops finished words,
-until no pair remains. Distinct words are encoded once and remembered.
+until no pair remains. Distinct words are encoded once and remembered. Long
+unspaced texts are merged in short parts, so that their cost grows in
+proportion to their length.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ SPACE = "▁"
 REMEMBERED_WORDS = 500_000
 #: Characters of distinct words merged in one call.
 MERGE_CHARS = 2_000_000
+#: Characters of the parts that longer words are merged in; half of it is a multiple of most lengths that repeated pieces have.
+PART_CHARS = 480
 _NONE = np.iinfo(np.int64).max
 codecs.register_error("one-for-each-byte", lambda error: ("\ufffd" * (error.end - error.start), error.end))
 _WORD = re.compile(" *[^ ]+| +")
@@ -57,6 +61,7 @@ class PieceModel:
                 texts.append(p.piece.replace(SPACE, " ").encode() if p.type == kinds.NORMAL else b" \xe2\x81\x87 " if p.type == kinds.UNKNOWN else b"")
         self.texts = np.array([*texts, b""], dtype=object)[:-1]
         self.names = np.array([*map(str, range(len(texts))), ""], dtype=object)[:-1]
+        self.lengths = np.array([len(p.piece) for p in proto.pieces])
         self.is_byte = np.array([p.type == kinds.BYTE for p in proto.pieces])
         self.is_control = np.array([p.type == kinds.CONTROL for p in proto.pieces])
         # Ranks order pieces by falling score; symbols are piece ids, or code points beyond them.
@@ -90,8 +95,8 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NONE)
 
-    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all words (non-empty, with spaces as U+2581), and their number in each."""
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols left of all words (non-empty, with spaces as U+2581), and the word of each."""
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         symbols = self.singles[points]
@@ -134,7 +139,48 @@ class PieceModel:
             rank[changed] = np.where(together, self._ranks(symbols[changed], symbols[changed + 1]), _NONE)
         symbols, word = np.concatenate(done_symbols), np.concatenate(done_words)
         order = np.argsort(word, kind="stable")
-        symbols, word = symbols[order], word[order]
+        return symbols[order], word[order]
+
+    def _merged_in_parts(self, word: str, size: int = PART_CHARS) -> np.ndarray:
+        """Symbols left of one long word.
+
+        The word is merged twice in parts, cut at other places the second time.
+        Symbols are right if every two neighbours are what their own text gives,
+        which holds for neighbours inside a part. So the result changes from one
+        cutting to the other at symbols that both have, before each cut. Where
+        they share none between two cuts, longer parts are tried.
+        """
+        if len(word) <= 2 * size:
+            return self._merged([word])[0]
+        half = size // 2
+        cuttings = []
+        for begin in (0, half):
+            cuts = [0, *range(begin or size, len(word), size), len(word)]
+            symbols, _ = self._merged([word[a:b] for a, b in zip(cuts, cuts[1:])])
+            lengths = np.where(symbols < self.size, self.lengths[np.minimum(symbols, self.size - 1)], 1)
+            cuttings.append((symbols, np.cumsum(lengths) - lengths, lengths))
+        (_, begins, lengths), (_, other_begins, other_lengths) = cuttings
+        longest = self.lengths.max() + 1
+        shared = begins[np.isin(begins * longest + lengths, other_begins * longest + other_lengths)]
+        # One change between every two cuts; the first cut is made in the second cutting.
+        middles = np.arange(half, len(word) - half, half) + half // 2
+        changes = shared[np.minimum(np.searchsorted(shared, middles), len(shared) - 1)] if len(shared) else middles - size
+        if (changes // half != middles // half).any():
+            return self._merged_in_parts(word, size * 4)
+        edges = [0, *changes.tolist(), len(word)]
+        out = []
+        for number, (a, b) in enumerate(zip(edges, edges[1:])):
+            symbols, places, _ = cuttings[number % 2]
+            out.append(symbols[slice(*np.searchsorted(places, [a, b]))])
+        return np.concatenate(out)
+
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words (non-empty, with spaces as U+2581), and their number in each."""
+        if len(words) == 1:
+            symbols = self._merged_in_parts(words[0])
+            word = np.zeros(len(symbols), np.int64)
+        else:
+            symbols, word = self._merged(words)
         counts = np.ones(len(symbols), np.int64)
         strange = np.flatnonzero(symbols >= self.size)
         spelled = [self.bytes[list(chr(p - self.size).encode())] for p in symbols[strange].tolist()]
@@ -170,9 +216,11 @@ class PieceModel:
     def _learn(self, fresh: list[str]) -> None:
         begin = size = 0
         ids, ends = [self.ids], [self.ends]
+        # Long words last, each merged by itself.
+        fresh.sort(key=len)
         for end, word in enumerate(fresh, 1):
             size += len(word)
-            if size >= MERGE_CHARS or end == len(fresh):
+            if size >= MERGE_CHARS or end == len(fresh) or len(fresh[end]) > 2 * PART_CHARS:
                 found, counts = self.merged([x.replace(" ", SPACE) for x in fresh[begin:end]])
                 ids.append(found)
                 ends.append(np.cumsum(counts) + ends[-1][-1])
