@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import contamination, language, licenses, maxent, near_duplicates, neighbours, pieces, prefix_tokens, resampling, site_quality, surrogates, vector_codes
 
-#: Key of the surrogates in reports that leave no original to protect; pass your own for data you publish.
-SURROGATE_KEY = "corpus"
-
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
@@ -31,7 +28,7 @@ def predicted_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(_table(spark, corpus_dir, "documents"), SURROGATE_KEY)
+    return surrogates.replace_personal_data(_table(spark, corpus_dir, "documents"), surrogates.session_key(spark))
 
 
 def piece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -10,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import chat, contamination, language, maxent, near_duplicates, neighbours, pieces, prefix_tokens, site_quality, surrogates
@@ -152,6 +154,63 @@ def test_pieces_equal_the_library(spark):
     assert {r["doc_id"]: r["text"] for r in pieces.decode_pieces(encoded, model).collect()} == {i: library.decode(x) for i, x in ids.items()}
 
 
+@needs_tokenizers
+def test_long_unspaced_texts_equal_the_library():
+    rng = random.Random(3)
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    coder = pieces.PieceModel(pieces.read_model())
+    texts = ["".join(rng.choices("etaoinshrdlu", k=1_000_000)), "the" * 30_000, "abcdefg" * 5_000, "日本語のテキスト" * 5_000]
+    for letters in ("ab", "ACGT", "-=_ab", "▁ab", "in ", "0123456789"):
+        texts += ["".join(rng.choices(letters, k=rng.randrange(900, 4000))), "".join(rng.choices(letters, k=13)) * 200]
+    ids, begins = coder.encode(texts)
+    for text, begin, end in zip(texts, begins, begins[1:]):
+        assert ids[begin:end].tolist() == [*library.encode(text), library.eos_id()]
+
+
+@needs_tokenizers
+def test_piece_digests_equal_the_library(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    model = pieces.read_model()
+    found = pieces.piece_digests(pieces.encode_pieces(_docs(spark, ODD), model), model)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = [[*library.encode(t or ""), library.eos_id()] for t in ODD]
+    expected = [(i, len(x), digest(" ".join(map(str, x))), digest(library.decode(x))) for i, x in enumerate(ids)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert pieces.piece_digests(pieces.encode_pieces(_docs(spark, ODD).where("false"), model), model).count() == 0
+
+
+#: Made-up personal data, each an entity of its own.
+PERSONAL = [
+    "+33 1 23 45 67 89", "01 23 45 67 89", "+49 30 12345678", "+14155550123", "(415)555-0123", "612 34 56 78", "+44 20 7946 0958", "Kevin Brown", "Anna van Dyke", "Dr Xaver Müller",
+    "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2001:db8::8a2e:370:7334", "10.0.0.1", "123-45-6789", "4111-1111-1111-1111", "3782 822463 10005",
+]
+#: Numbers and words that look like personal data and are none.
+HARMLESS = ["978-3-16-148410-0", "9783161484100", "1700000000000", "4111 1111 1111 1112", "version 1.2.3.4", "v1.2.3.4", "Mr President", "12:30:45", "std::sort a::b", "2024-01-15 10:20", "17 000 000", "DE88 3704 0044 0532 0130 00"]
+
+
+def test_surrogates_know_personal_data_from_other_numbers():
+    made = surrogates.Surrogates("key")
+    for text in PERSONAL:
+        found, count = made.replace(f"see {text}, and go")
+        assert count == 1 and text not in found and len(found.split(", ")) == 2, text
+        # A surrogate is itself valid personal data of its kind.
+        assert made.replace(found)[1] == 1, found
+    for text in HARMLESS:
+        assert made.replace(f"see {text}, and go") == (f"see {text}, and go", 0)
+    assert made.replace("+33 1 23 45 67 89")[0][4:] == made.replace("01 23 45 67 89")[0][1:].rjust(13)
+    assert len({made.ssn(f"{area:03}-01-0001") for area in (1, 665, 667, 899)}) == 4
+
+
+def test_surrogates_keep_columns_and_use_a_private_key(spark):
+    docs = _docs(spark, ["Kevin Brown " * 20_000, None, ""]).withColumn("n_entities", F.lit("own"))
+    found = surrogates.replace_personal_data(docs, "key", count_as=None)
+    assert found.columns == docs.columns and {r["n_entities"] for r in found.collect()} == {"own"}
+    assert surrogates.replace_personal_data(docs.where("false"), "key").count() == 0
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+    known = surrogates.replace_personal_data(_docs(spark, ["Xenia Brown"]), "key", given_names=[["Xenia", "Yara"]]).first()
+    assert known["text"].startswith("Yara ") and known["n_entities"] == 1
+
+
 def test_surrogates_keep_form_distinctness_and_reference(spark):
     # Made-up identities.
     texts = [
