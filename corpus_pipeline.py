@@ -1,7 +1,9 @@
 """Prepare a text corpus for training: from raw documents to token ids in five stages.
 
 Every stage takes (spark, docs, corpus_dir) and returns the documents it keeps,
-with the columns of ``documents``; the last returns token ids.
+with the columns of ``documents``, further ones included; the last returns
+token ids. Texts are worked on whole, however long. An empty table gives an
+empty one.
 """
 
 from __future__ import annotations
@@ -10,31 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import contamination, language, near_duplicates, pieces, surrogates
-from shoplens.llm.queries import SURROGATE_KEY
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop texts in which no known language can be made out."""
+    """Drop texts in which no known language can be made out, null and empty ones among them."""
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates (80 % of 5-word shingles shared)."""
+    """Keep the first document of every group of near-duplicates (80 % of 5-word shingles shared).
+
+    Null and empty texts are nobody's duplicates and stay.
+    """
     return near_duplicates.keep_one_of_each(docs)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents that hold a question of the benchmark."""
+    """Drop documents that hold a question of the benchmark; null and empty texts hold none."""
     return contamination.without_leaks(docs, spark.read.parquet(f"{corpus_dir}/benchmark.parquet"))
 
 
 def surrogate_identities(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Replace personal data in the texts."""
-    return surrogates.replace_personal_data(docs, SURROGATE_KEY).select(docs.columns)
+    """Replace personal data in the texts, under the session's private key; null texts stay null."""
+    return surrogates.replace_personal_data(docs, surrogates.session_key(spark), count_as=None)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Encode every text: doc_id, n_tokens and ids."""
+    """Encode every text: doc_id, n_tokens and ids; null and empty texts have an end id only."""
     encoded = pieces.encode_pieces(docs, pieces.read_model())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
