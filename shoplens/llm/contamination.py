@@ -69,17 +69,20 @@ def _windows(texts: DataFrame, key: str, size: int, short: bool, sought: bool =
         _words(F.regexp_replace("template", r"(?<!\p{L})\p{Lu}\p{Ll}+", NAME)).alias("loose"),
         _words(_spaced("text")).alias("given"),
     )
-    fits = F.size("words") >= size
+    # Every word is hashed once; windows are hashed from these numbers.
+    each = lambda form: F.transform(form, lambda word: F.xxhash64(word)).alias(f"{form}_hashes")
+    words = words.select(key, *(["words", "loose"] if sought else []), *map(each, ["words", "loose", "given"]))
+    fits = F.size("words_hashes") >= size
     kept = lambda words: F.filter(words, lambda w: ~w.contains(NAME[0]))
     telling = lambda form, place: (F.size(F.array_distinct(kept(F.col(form)))) >= min(LEAST_LITERALS, size - 1)) & (F.size(kept(F.slice(form, place, size))) > 0)
 
     def window(place: Column) -> Column:
-        plain, typed, loose = (F.xxhash64(F.slice(x, place, size)) for x in ("given", "words", "loose"))
+        plain, typed, loose = (F.xxhash64(*(F.get(f"{x}_hashes", place + (i - 1)) for i in range(size))) for x in ("given", "words", "loose"))
         told = [telling("words", place).alias("name_tells"), telling("loose", place).alias("loose_tells")] if sought else []
         return F.struct(place.alias("place"), plain.alias("plain"), typed.alias("name"), loose.alias("loose"), *told)
 
-    found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words") - (size - 1)), window))
-    alone = F.lit(not short) | (F.size("words") == size)
+    found = F.when(fits, F.transform(F.sequence(F.lit(1), F.size("words_hashes") - (size - 1)), window))
+    alone = F.lit(not short) | (F.size("words_hashes") == size)
     found = words.select(key, alone.alias("alone"), F.explode(found).alias("found")).select(key, "alone", "found.*")
     hashed = lambda level, name: F.struct(F.lit(level).alias("level"), F.col(name).alias("window"))
     forms = F.when(~F.col("alone"), F.array(hashed(0, "plain")))
