@@ -20,6 +20,7 @@ from .operators import evaluation as EV
 from .operators import features as FE
 from .operators import financials as FN
 from .operators import insights as IS
+from .operators import loyalty as LO
 from .operators import measures as M
 from .operators import quality as Q
 from .operators import reports as R
@@ -631,3 +632,24 @@ def redelivery_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders whose last delivery differs from the first that counts, and the revenue at stake."""
     raw = _raw(spark, raw_dir)
     return IS.redelivery_impact(raw.orders, FN.item_rollup(raw.order_items, raw.products), raw.returns)
+
+
+# --- loyalty --------------------------------------------------------------
+
+
+def time_to_second_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How fast each channel's customers order again, recent customers counted as long as they were followed."""
+    raw = _raw(spark, raw_dir)
+    return LO.time_to_second_order(C.dedupe_orders(raw.orders), C.clean_customers(raw.customers))
+
+
+def discount_payback(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What customers bring within 180 days, by the discount on their first order."""
+    return LO.discount_payback(_fin_from_raw(_raw(spark, raw_dir)))
+
+
+def revenue_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each channel's change in revenue from the first half of 2024 to that of 2025, by cause."""
+    raw = _raw(spark, raw_dir)
+    before, after = ("2024-01-01", "2024-06-30"), ("2025-01-01", "2025-06-30")
+    return LO.revenue_drivers(_fin_from_raw(raw), C.clean_customers(raw.customers), before, after)
