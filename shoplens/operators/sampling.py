@@ -130,8 +130,10 @@ def first_by_hash(df: DataFrame, k: int, seed: int, key_cols: list[str], eligibl
         if n <= LAST_ROWS:
             break
     order = F.struct(draw, *[F.col(c) for c in key_cols])
-    last = rows.select(order.alias("at")).orderBy("at").limit(k).agg(F.max("at").alias("at")).first()["at"]
-    return eligible & (order <= F.struct(*[F.lit(v) for v in last]))
+    found = rows.select(order.alias("at")).orderBy("at").limit(k).agg(F.max("at").alias("at"))
+    # A literal takes the type of its Python value; the comparison needs that of the key.
+    last = F.struct(*[F.lit(v) for v in found.first()["at"]]).cast(found.schema["at"].dataType)
+    return eligible & (order <= last)
 
 
 CORRUPTION_MODES = ("upper", "lower", "blank")

@@ -46,6 +46,12 @@ def test_holdout_split_is_exact_and_stable(spark):
     assert c != a
 
 
+def test_keys_of_every_type_can_choose_rows(spark):
+    columns = ["id", "cast(id as int) i", "cast(id as smallint) s", "cast(id as decimal(9,2)) d", "date_add(date'2024-01-01', cast(id as int)) day"]
+    df = spark.range(50).selectExpr(*columns, "if(id % 2 = 0, null, id) n")
+    assert df.where(SA.first_by_hash(df, 20, 3, df.columns)).count() == 20
+
+
 @pytest.mark.parametrize("last_rows", [10_000, 1, 0])
 def test_exactly_k_rows_are_chosen(spark, monkeypatch, last_rows):
     # With few rows left to look at, more and more bits of the hashes are counted.
