@@ -14,7 +14,6 @@ output, so the lines, returns and orders all end up partitioned by
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,11 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.text import canonical_country, fill_blank
 from ..session import checkpoint_base
 from ..sources.raw import ORDER_COLUMNS, read_raw_table
-from .relational import dedupe_keep_first, drop_orphans, find_orphans
-
-#: Rows of a table that one task sorts or groups by order id. A task over a million lines
-#: and their orders takes about half a gigabyte.
-PARTITION_ROWS = 500_000
+from .relational import dedupe_keep_first, drop_orphans, find_orphans, partitions_for
 
 
 @dataclass(frozen=True)
@@ -55,14 +50,10 @@ class RawTables:
     def order_partitions(self) -> int | None:
         """Partitions by order id that these tables need, or None if the session's number is enough.
 
-        A session deals any number of rows into the same number of shuffle
-        partitions, so the memory of a task would grow with the tables. Counting
-        the rows of Parquet files reads their footers only.
+        Counting the rows of Parquet files reads their footers only.
         """
         rows = max(self.orders.count(), self.order_items.count(), self.returns.count())
-        needed = math.ceil(rows / PARTITION_ROWS)
-        usual = int(self.orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return needed if needed > usual else None
+        return partitions_for(self.orders.sparkSession, rows)
 
     def dealt(self, partitions: int | None, *names: str) -> RawTables:
         """The same tables, the named ones dealt by order id into ``partitions``; joins by order id keep to them."""

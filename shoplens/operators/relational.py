@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Rows of a table that one task sorts or groups. A task over a million order lines
+#: and their orders takes about half a gigabyte.
+PARTITION_ROWS = 500_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """Shuffle partitions that so many rows need, or None if the session's number is enough.
+
+    A session deals any number of rows into the same number of partitions, so
+    the memory of a task would grow with the table.
+    """
+    needed = math.ceil(rows / PARTITION_ROWS)
+    return needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """N:1 join of a fact to a dimension on ``key``.
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.random import seeded_below, seeded_hash, seeded_uniform
+from .relational import partitions_for
 
 # Draw tables up to this many rows are broadcast to the candidate side; larger
 # ones are joined by a shuffle on the bucket instead of passing the driver.
@@ -59,11 +60,14 @@ def weighted_sample(
 
     groups = min(max(int(stats["rows"]) // group_rows, 1), MAX_GROUPS)
     dealt = df.where(F.col(weight) > 0).withColumn("_group", F.pmod(seeded_hash(seed, *order_cols), F.lit(groups)))
+    parts = partitions_for(spark, int(stats["rows"]))
     sums = sorted(dealt.groupBy("_group").agg(F.sum(F.col(weight).cast("bigint"))).collect())
     before = zip((g for g, _ in sums), accumulate((w for _, w in sums), initial=0))
     offsets = spark.createDataFrame(list(before), "_group bigint, _before bigint")
     # One row per group, at most MAX_GROUPS.
     within = Window.partitionBy("_group").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if parts:
+        dealt = dealt.repartition(parts, "_group")
     laid = dealt.join(F.broadcast(offsets), "_group").withColumn("_end", F.col("_before") + F.sum(F.col(weight).cast("bigint")).over(within))
     spans = laid.select(
         *columns, (F.col("_end") - F.col(weight)).alias("_start"), "_end"
@@ -71,6 +75,8 @@ def weighted_sample(
         "_bucket",
         F.explode(F.sequence(F.floor(F.col("_start") / width), F.floor((F.col("_end") - 1) / width))),
     )
+    if parts and n > BROADCAST_MAX_DRAWS:
+        spans = spans.repartition(parts, "_bucket")
     draws = spark.range(n).select(
         F.col("id").alias("draw"), seeded_below(seed, F.lit(total), F.col("id")).alias("_point")
     ).withColumn("_bucket", F.floor(F.col("_point") / width))
