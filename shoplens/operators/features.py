@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_divide
+from ..session import checkpoint_base
 from .financials import completed_orders, is_completed, orders_in_window
 from .ordering import running_totals
 from .relational import score_buckets
@@ -155,12 +156,12 @@ def balanced_weights(train: DataFrame, label: str = "target") -> DataFrame:
 
 
 def _quintile(df: DataFrame, value: str, best_last: bool, name: str) -> DataFrame:
+    """The score of every value: customers with equal values share the place of the first of them."""
     order = F.col(value).asc() if best_last else F.col(value).desc()
-    ranked = running_totals(df, [order, F.col("customer_id").asc()], pos_col="_pos", size_col="_n")
-    # Customers with equal values share the place of the first of them.
-    first = ranked.groupBy(value).agg(F.min("_pos").alias("_first"), F.first("_n").alias("_size"))
-    scores = first.select(value, score_buckets("_first", "_size", 5).alias(name))
-    return df.join(scores, value)
+    holders = df.groupBy(value).agg(F.count(F.lit(1)).alias("_holders"))
+    ranked = running_totals(holders, [order], sums={"_upto": F.col("_holders")})
+    placed = ranked.withColumn("_first", F.col("_upto") - F.col("_holders")).withColumn("_size", F.lit(df.count()))
+    return placed.select(value, score_buckets("_first", "_size", 5).alias(name))
 
 
 # Segment rules on the 1-5 recency, frequency and monetary scores, checked in
@@ -181,12 +182,14 @@ def rfm_segments(fin: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> Data
     score is the customer's quintile (1 to 5, 5 best: most recent, most
     orders, most net revenue) in a global order; customers with equal values
     share a score. Quintiles come from :func:`running_totals`, never a
-    single-partition sort.
+    single-partition sort. The history is worked out once and stored.
     """
+    checkpoint_base(fin.sparkSession)
     hist = history_features(fin, cutoff).select("customer_id", "recency_days", "hist_orders", "hist_revenue")
-    scored = _quintile(hist, "recency_days", False, "r_score")
-    scored = _quintile(scored, "hist_orders", True, "f_score")
-    scored = _quintile(scored, "hist_revenue", True, "m_score")
+    hist = hist.checkpoint(eager=True)
+    scored = hist.join(_quintile(hist, "recency_days", False, "r_score"), "recency_days")
+    scored = scored.join(_quintile(hist, "hist_orders", True, "f_score"), "hist_orders")
+    scored = scored.join(_quintile(hist, "hist_revenue", True, "m_score"), "hist_revenue")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = None
     for label, rule in RFM_SEGMENTS:

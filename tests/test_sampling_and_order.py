@@ -136,3 +136,8 @@ def test_rfm_scores_are_quintiles_that_equal_customers_share(spark):
         assert all(len({r[score] for r in rows if r[measure] == v}) == 1 for v in set(values))
     assert all(r["rfm_cell"] == f"{r['r_score']}{r['f_score']}{r['m_score']}" for r in rows)
     assert {r["segment"] for r in rows} <= {"champions", "loyal", "at_risk", "new", "hibernating", "regular"}
+
+
+def test_rfm_segments_work_out_the_history_once(spark):
+    segments = queries.rfm_segments(spark, data_dir("sf0.001"))
+    assert not segments.inputFiles()
