@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.quality import profile_columns
-from ..session import checkpoint_base
+from ..session import checkpoint_base, shuffle_partitions
 from ..sources.raw import RAW_SCHEMAS, read_raw_csv
 
+#: Bytes of CSV whose distinct values one task counts.
+PROFILED_BYTES = 64 << 20
+
 
 def import_exports(spark: SparkSession, csv_dir: str, raw_dir: str) -> DataFrame:
     """Read ``<csv_dir>/<table>.csv`` and write ``<raw_dir>/<table>.parquet``; returns a profile of every column.
@@ -17,8 +23,12 @@ def import_exports(spark: SparkSession, csv_dir: str, raw_dir: str) -> DataFrame
     Queries then run on ``raw_dir``.
     """
     checkpoint_base(spark)
-    tables = {name: read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name) for name in RAW_SCHEMAS}
-    profile = profile_columns(tables).checkpoint(eager=True)
+    paths = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in RAW_SCHEMAS}
+    tables = {name: read_raw_csv(spark, path, name) for name, path in paths.items()}
+    # Lists the files; their content is not read for it.
+    size = spark.read.format("binaryFile").load(list(paths.values())).agg(F.sum("length")).first()[0] or 0
+    with shuffle_partitions(spark, math.ceil(size / PROFILED_BYTES)):
+        profile = profile_columns(tables).checkpoint(eager=True)
     for name, table in tables.items():
         table.write.mode("errorifexists").parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
     return profile
