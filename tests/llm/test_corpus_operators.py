@@ -252,6 +252,18 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert contamination.leaked_items(_docs(spark, docs), bench.where("false")).count() == 0
 
 
+def test_windows_are_hashed_as_columns(spark):
+    texts = _docs(spark, ["the old red mill by the river", "too short"]).select("doc_id", "text")
+    windows = contamination._windows(texts, "doc_id", 5, short=False)
+    words = "the old red mill by the river".split()
+    hashed = spark.createDataFrame([(i + 1, *words[i : i + 5]) for i in range(3)], "place int, a string, b string, c string, d string, e string")
+    expected = hashed.select("place", F.xxhash64(*(F.xxhash64(c) for c in "abcde")).alias("window"))
+    assert sorted(windows.select("place", "window").collect()) == sorted(expected.collect())
+    # Functions of list elements are not compiled: only the words themselves may be hashed by one, once in each of three forms.
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == 3
+
+
 def test_placeholders_alone_are_no_leak(spark):
     items = ["What Is The Capital Of France", "Which Planet Is Known As The Red Planet", "2 4 6 8 10 12 14", "Who Is the President of France"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
