@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shoplens.operators import encoding as EN
@@ -63,6 +64,39 @@ def test_logistic_matches_newton_solution(spark):
     assert np.allclose(got, want, atol=1e-4)
 
 
+def test_logistic_is_exact_in_few_jobs_despite_many_rare_levels(spark):
+    # Made-up rows: two numbers and a level each, most levels held by one row.
+    rng = np.random.default_rng(5)
+    n, levels = 4000, 600
+    numbers, level = rng.normal(size=(n, 2)), np.where(np.arange(n) < levels, np.arange(n), rng.integers(0, 4, n))
+    y = (rng.random(n) < 1 / (1 + np.exp(-numbers[:, 0]))).astype(int)
+    rows = [
+        (f"c{i:04d}", Vectors.sparse(levels + 2, [int(level[i]), levels, levels + 1], [60.0, *map(float, numbers[i])]), int(y[i]))
+        for i in range(n)
+    ]
+    train = FE.balanced_weights(spark.createDataFrame(rows, ["customer_id", "scaled", "target"]))
+    train = train.checkpoint()
+    spark.sparkContext.setJobGroup("rare levels", "fit")
+    try:
+        model = MD.fit_logistic(train)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("rare levels")) < 150
+
+    found = train.toPandas()
+    x = np.array([v.toArray() for v in found["scaled"]])
+    b = model.coefficients.toArray()
+    pull = found["weight"] * (1 / (1 + np.exp(-(x @ b + model.intercept))) - found["target"])
+    assert np.abs(x.T @ pull + b).max() < 1e-4 and abs(pull.sum()) < 1e-4
+    scores = {r["customer_id"]: r["probability"] for r in MD.score(model, train, "logistic").collect()}
+    assert np.allclose([scores[c] for c in found["customer_id"]], 1 / (1 + np.exp(-(x @ b + model.intercept))))
+
+
+def test_logistic_with_one_class_answers_that_class(spark):
+    rows = spark.createDataFrame([("a", Vectors.dense(1.0, 2.0), 1, 1.0), ("b", Vectors.dense(0.0, 1.0), 1, 1.0)], ["customer_id", "scaled", "target", "weight"])
+    assert [r["probability"] for r in MD.score(MD.fit_logistic(rows), rows, "logistic").collect()] == [1.0, 1.0]
+
+
 def test_forest_finds_planted_signal(spark):
     df, _, _ = _planted(spark, n=800)
     train = FE.balanced_weights(df.where("split = 'train'"))
