@@ -110,6 +110,13 @@ def test_forest_finds_planted_signal(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scores.collect()))
 
 
+def test_forest_partitions_follow_rows_and_features():
+    assert MD.forest_partitions(500, 30) == 16
+    for rows, features in ((5_000_000, 30), (1_400_000, 2_300), (5_000_000, 8_000)):
+        parts = MD.forest_partitions(rows, features)
+        assert rows / parts <= 50_000 and rows * features / parts <= 50_000_000
+
+
 TRAINING = (
     "customer_id string, hist_orders bigint, hist_revenue double, hist_aov double, avg_discount double, "
     "hist_returns bigint, recency_days int, country string, acquisition_channel string, customer_segment string, target int, split string"
